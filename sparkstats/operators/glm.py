@@ -32,7 +32,10 @@ class Fit:
     extra: dict = field(default_factory=dict)
 
     def std_errors(self) -> np.ndarray:
-        return np.sqrt(np.diag(np.linalg.inv(self.information)))
+        try:
+            return np.sqrt(np.diag(np.linalg.inv(self.information)))
+        except np.linalg.LinAlgError:
+            return np.full(len(self.beta), np.nan)
 
 
 def _eta(names: Sequence[str], betas: dict, block: str | None) -> Column:
@@ -116,12 +119,17 @@ def fit_glm(df: DataFrame, names: Sequence[str], y: str, family: str, block: str
                 fits[k] = Fit(beta[k], h, ll, n, it, False, "singular")
                 active.discard(k)
                 continue
+            flat = it > 3 and abs(ll - prev_ll[k]) <= 1e-10 * (1.0 + abs(ll))
             prev_ll[k], prev_beta[k] = ll, beta[k].copy()
             beta[k] = beta[k] + step
-            if not np.all(np.isfinite(beta[k])) or np.max(np.abs(beta[k])) > 1e6:
+            small = np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta[k])))
+            if not np.all(np.isfinite(beta[k])) or np.max(np.abs(beta[k])) > 1e6 or (flat and not small
+                                                                                     and np.max(np.abs(step)) > 1e-3):
+                # The likelihood no longer improves while a coefficient keeps
+                # moving: the maximum lies at infinity (separation).
                 fits[k] = Fit(beta[k], h, ll, n, it, False, "separated")
                 active.discard(k)
-            elif np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta[k]))):
+            elif small:
                 fits[k] = Fit(beta[k], h, ll, n, it, True)
                 active.discard(k)
         if not active:

@@ -176,6 +176,25 @@ def delay_dlsa(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
                                  "term string, estimate double, std_error double")
 
 
+def _sgd_pass(w0: np.ndarray, lr: float):
+    """One averaged-SGD pass over a block's rows in hash order, starting from w0."""
+
+    def local_pass(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_order")
+        x = pdf[LOGIT_TERMS].to_numpy(dtype=float)
+        y = pdf["y"].to_numpy(dtype=float)
+        wk, avg = w0.copy(), np.zeros_like(w0)
+        for i in range(len(y)):
+            z = float(x[i] @ wk)
+            p = 1.0 / (1.0 + math.exp(-z)) if z > -500 else 0.0
+            wk -= lr * (p - y[i]) * x[i]
+            avg += (wk - avg) / (i + 1)
+        return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [len(y)],
+                             **{f"w{j}": [avg[j]] for j in range(len(w0))}})
+
+    return local_pass
+
+
 def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, blocks: int | None = None,
                        learning_rate: float = 0.05, state_path: str | None = None) -> DataFrame:
     """Averaged stochastic gradient descent on log loss, resumable from saved weights.
@@ -208,19 +227,7 @@ def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, bloc
         w0 = w.copy()
         lr = learning_rate / math.sqrt(epoch)
 
-        def local_pass(pdf: pd.DataFrame, w0=w0, lr=lr) -> pd.DataFrame:
-            pdf = pdf.sort_values("_order")
-            x = pdf[LOGIT_TERMS].to_numpy(dtype=float)
-            y = pdf["y"].to_numpy(dtype=float)
-            wk, avg = w0.copy(), np.zeros_like(w0)
-            for i in range(len(y)):
-                z = float(x[i] @ wk)
-                p = 1.0 / (1.0 + math.exp(-z)) if z > -500 else 0.0
-                wk -= lr * (p - y[i]) * x[i]
-                avg += (wk - avg) / (i + 1)
-            return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [len(y)],
-                                 **{f"w{j}": [avg[j]] for j in range(len(w0))}})
-
+        local_pass = _sgd_pass(w0, lr)
         schema = "block int, n long, " + ", ".join(f"w{j} double" for j in range(len(w)))
         res = scaled.groupBy("block").applyInPandas(local_pass, schema).collect()
         total = sum(r["n"] for r in res)
@@ -361,31 +368,42 @@ def block_poisson_cancellations(spark: SparkSession, data_dir: str, block_size:
     n_blocks = max(1, n_full + (1 if last >= min_last or n_full == 0 else 0))
     obs = obs.withColumn("block", F.least(F.floor(F.col("_r") / block_size), F.lit(n_blocks - 1)).cast("int")).cache()
     fits = glm.fit_glm(obs, CANCEL_TERMS, "y", "poisson", block="block")
-    lookup = F.create_map(*[x for b, f in fits.items() for x in (F.lit(b), F.array(*[F.lit(float(v)) for v in f.beta]))])
+    bad = {b: f.status for b, f in fits.items() if not f.converged}
+    if bad:
+        print(f"block_poisson_cancellations: blocks left out of the means: {bad}")
+    good = {b: f for b, f in fits.items() if f.converged}
+    if not good:
+        raise RuntimeError(f"no block converged: {bad}")
+    lookup = F.create_map(*[x for b, f in good.items() for x in (F.lit(b), F.array(*[F.lit(float(v)) for v in f.beta]))])
     eta = sum((F.col(t) * F.get(F.element_at(lookup, F.col("block")), F.lit(j)) for j, t in enumerate(CANCEL_TERMS)), F.lit(0.0))
-    rel = obs.withColumn("_mu", F.exp(eta)).groupBy("block").agg(F.avg(F.abs(F.col("y") - F.col("_mu")) / (1 + F.col("_mu"))).alias("e"))
+    rel = (obs.filter(F.col("block").isin(list(good))).withColumn("_mu", F.exp(eta)).groupBy("block")
+           .agg(F.avg(F.abs(F.col("y") - F.col("_mu")) / (1 + F.col("_mu"))).alias("e")))
     mean_rel = rel.agg(F.avg("e")).first()[0]
     obs.unpersist()
-    est = np.array([fits[b].beta for b in sorted(fits)])
+    est = np.array([good[b].beta for b in sorted(good)])
     pvals = []
-    for b in sorted(fits):
-        se = fits[b].std_errors()
-        pvals.append([glm.normal_two_sided_p(float(x / s)) for x, s in zip(fits[b].beta, se)])
+    for b in sorted(good):
+        se = good[b].std_errors()
+        pvals.append([glm.normal_two_sided_p(float(x / s)) for x, s in zip(good[b].beta, se)])
     pvals = np.array(pvals)
-    rows = [(t, float(est[:, j].mean()), float(pvals[:, j].mean()), float(mean_rel), len(fits))
+    rows = [(t, float(est[:, j].mean()), float(pvals[:, j].mean()), float(mean_rel), len(good))
             for j, t in enumerate(CANCEL_TERMS)]
     return spark.createDataFrame(rows, "term string, mean_estimate double, mean_p_value double, mean_relative_error double, n_blocks int")
 
 
-def _poisson_aic(obs: DataFrame, fit, n_terms: int) -> float:
-    """AIC = -2 log L + 2 p, with log(y!) from a pandas function over the aggregated observations."""
+def _log_factorial_total(obs: DataFrame) -> float:
+    """Sum of log(y!) over the observations, from a pandas function (Spark has no lgamma)."""
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("double")
     def log_factorial(y: pd.Series) -> pd.Series:
         return y.map(lambda v: math.lgamma(v + 1.0))
 
-    const = obs.agg(F.sum(log_factorial(F.col("y")))).first()[0]
+    return obs.agg(F.sum(log_factorial(F.col("y")))).first()[0]
+
+
+def _poisson_aic(fit, n_terms: int, const: float) -> float:
+    """AIC = -2 log L + 2 p."""
     return -2.0 * (fit.loglik - const) + 2.0 * n_terms
 
 
@@ -398,15 +416,16 @@ def stepwise_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     obs = airport_months(spark, data_dir).cache()
     terms = ["intercept", "log_flights", "winter", "summer", "log_distance", "weekend_share"]
+    const = _log_factorial_total(obs)
     fit = glm.fit_glm(obs, terms, "y", "poisson")[None]
-    aic = _poisson_aic(obs, fit, len(terms))
+    aic = _poisson_aic(fit, len(terms), const)
     steps = [(0, None, aic, list(terms))]
     while len(terms) > 1:
         trials = []
         for t in terms[1:]:
             sub = [x for x in terms if x != t]
             f = glm.fit_glm(obs, sub, "y", "poisson")[None]
-            trials.append((_poisson_aic(obs, f, len(sub)), t, sub))
+            trials.append((_poisson_aic(f, len(sub), const), t, sub))
         best = min(trials)
         if best[0] >= aic:
             break
