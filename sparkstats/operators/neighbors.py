@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkstats.session import cut_lineage
+
 INF = float("inf")
 
 
@@ -82,12 +84,13 @@ def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features:
         stats = top.groupBy("qid").agg(F.max("distance").alias("kth"), F.count(F.lit(1)).alias("found"),
                                        F.first(bound).alias("bound"))
         ok = stats.filter(F.lit(covers_all) | ((F.col("found") >= k) & (F.col("kth") + F.lit(1e-9) < F.col("bound")))).select("qid")
-        top = top.select("qid", "rank", "nid", "distance").cache()
-        done = top.join(ok, "qid", "left_semi")
+        # Each ring's results are checkpointed so the plan of the next ring
+        # does not carry the whole history of earlier rings.
+        done = cut_lineage(top.select("qid", "rank", "nid", "distance").join(ok, "qid", "left_semi"))
         settled.append(done)
         if covers_all:
             break
-        pending = pending.join(ok, "qid", "left_anti").cache()
+        pending = cut_lineage(pending.join(done.select("qid").distinct(), "qid", "left_anti"))
         if pending.count() == 0:
             break
         r *= 2
