@@ -45,7 +45,10 @@ def kmeans(df: DataFrame, features: Sequence[str], init: np.ndarray, max_iter: i
         new = centres.copy()
         for r in rows:
             new[r["_c"]] = [r[c] for c in features]
-        changed = df.filter(_nearest(features, centres) != _nearest(features, new)).limit(1).count()
+        moved = np.max(np.abs(new - centres)) > 1e-12 * (1.0 + np.max(np.abs(centres)))
+        # Centres that still move mean some assignment changed; once they stand
+        # still, one exact pass confirms that no assignment changes.
+        changed = 1 if moved else df.filter(_nearest(features, centres) != _nearest(features, new)).limit(1).count()
         centres = new
         if changed == 0:
             break

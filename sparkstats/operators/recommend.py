@@ -45,5 +45,6 @@ def recommend(resolved: DataFrame, similarity: DataFrame, user: str, item: str,
     unseen = scored.join(resolved.select(F.col(user), F.col(item).alias("cand")), [user, "cand"], "left_anti")
     # Scores equal up to rounding (correlations of 1 computed along different
     # paths) must tie, so ranking uses the score rounded to 12 places.
-    top = top_k_per_group(unseen, [user], [F.round(F.col("score"), 12).desc(), F.col("cand").asc()], n)
+    # A user's candidates are at most the number of items, so one window per user suffices.
+    top = top_k_per_group(unseen, [user], [F.round(F.col("score"), 12).desc(), F.col("cand").asc()], n, salt_buckets=1)
     return top.select(user, "rank", F.col("cand").alias(item), "score")

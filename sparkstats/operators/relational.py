@@ -34,6 +34,9 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     its own first k, then the at most k * salt_buckets survivors of a group are
     ranked together.  The result equals a plain per-group row_number.
     """
+    if salt_buckets <= 1:
+        plain = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(plain).cast("int")).filter(F.col(name) <= k)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     local = Window.partitionBy(*keys, "_salt").orderBy(*order)

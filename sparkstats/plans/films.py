@@ -38,7 +38,9 @@ def item_similarity(spark: SparkSession, data_dir: str, min_raters: int = 3) ->
 
 def recommend_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n unseen titles most correlated with each user's rated titles."""
-    r = resolved_ratings(spark, data_dir)
+    # The resolved ratings feed the pair join, the seen titles and the unseen
+    # filter; they are cached once rather than re-aggregated for each use.
+    r = resolved_ratings(spark, data_dir).cache()
     sim = recommend.item_similarity(recommend.item_pairs(r, "user_id", "title", "rating"))
     return recommend.recommend(r, sim, "user_id", "title", n)
 

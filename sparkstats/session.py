@@ -17,6 +17,7 @@ def build_session(master: str = "local[*]", app: str = "sparkstats", shuffle_par
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
