@@ -101,3 +101,51 @@ def matrix_frame(spark, m: np.ndarray, names: Sequence[str], row_name: str = "te
                  value_name: str = "value") -> DataFrame:
     rows = [(names[i], names[j], float(m[i, j])) for i in range(len(names)) for j in range(len(names))]
     return spark.createDataFrame(rows, f"{row_name} string, {col_name} string, {value_name} double")
+
+
+def rows_to_entries(rows: DataFrame, index: str = "i", vector: str = "v") -> DataFrame:
+    """Indexed rows (i, array v) to entries (i, j, v), zeros dropped."""
+    out = rows.select(index, F.posexplode(vector).alias("j", "value"))
+    return out.filter(F.col("value") != 0).select(F.col(index).alias("i"), F.col("j").cast("long"), F.col("value").cast("double").alias("v"))
+
+
+def entries_to_rows(entries: DataFrame, n_cols: int) -> DataFrame:
+    """Entries (i, j, v) to dense indexed rows (i, array v of length n_cols)."""
+    packed = entries.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct(F.col("j").cast("int"), "v"))).alias("m"))
+    return packed.select("i", F.transform(F.sequence(F.lit(0), F.lit(n_cols - 1)),
+                                          lambda j: F.coalesce(F.element_at(F.col("m"), j), F.lit(0.0))).alias("v"))
+
+
+def entries_to_blocks(entries: DataFrame, rows_per_block: int, cols_per_block: int) -> DataFrame:
+    """Entries grouped into (block_i, block_j) sub-matrices of local entries."""
+    staged = entries.select(F.floor(F.col("i") / rows_per_block).alias("bi"), F.floor(F.col("j") / cols_per_block).alias("bj"),
+                            F.struct(F.pmod("i", F.lit(rows_per_block)).alias("i"), F.pmod("j", F.lit(cols_per_block)).alias("j"),
+                                     "v").alias("e"))
+    return staged.groupBy("bi", "bj").agg(F.collect_list("e").alias("entries"))
+
+
+def matrix_shape(entries: DataFrame) -> tuple[int, int, int]:
+    """(rows, columns, non-zeros) from the largest indices; negative indices raise."""
+    r = entries.agg(F.max("i"), F.max("j"), F.min("i"), F.min("j"), F.count(F.lit(1))).first()
+    if r[0] is None:
+        return 0, 0, 0
+    if r[2] < 0 or r[3] < 0:
+        raise ValueError("negative matrix index")
+    return int(r[0]) + 1, int(r[1]) + 1, int(r[4])
+
+
+def matrix_transpose(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+
+
+def matrix_add(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Element-wise sum of two entry tables."""
+    return a.unionByName(b).groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
+def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Entries of A B from entry tables (i, j, v): join on the inner index, then sum."""
+    left = a.select("i", F.col("j").alias("k"), "v")
+    right = b.select(F.col("i").alias("k"), "j", "v")
+    out = entries_product(left, right)
+    return out.select("i", "j", F.col("value").alias("v"))
