@@ -85,12 +85,14 @@ def _pass(df: DataFrame, names: Sequence[str], y: str, family: str, betas: dict,
 
 
 def fit_glm(df: DataFrame, names: Sequence[str], y: str, family: str, block: str | None = None,
-            start: dict | None = None, max_iter: int = 60, tol: float = 1e-10) -> dict:
+            start: dict | None = None, max_iter: int = 60, tol: float = 1e-10, final_pass: bool = True) -> dict:
     """Unpenalized maximum likelihood per block (or for all rows when ``block`` is None).
 
     Returns {block: Fit}.  A block whose coefficients run away (separation)
     or that does not converge is marked in ``status`` instead of being
-    silently kept.
+    silently kept.  ``start`` gives warm starts per block; without
+    ``final_pass`` the information and log-likelihood are those of the last
+    Newton pass, one step (below ``tol``) before the estimate.
     """
     p = len(names)
     keys = [None] if block is None else sorted(r[0] for r in df.select(block).distinct().collect())
@@ -137,6 +139,8 @@ def fit_glm(df: DataFrame, names: Sequence[str], y: str, family: str, block: str
     for k in active:
         g, h, ll, n = stats[k]
         fits[k] = Fit(beta[k], h, ll, n, max_iter, False, "not_converged")
+    if not final_pass:
+        return fits
     # Information and log-likelihood at the final estimates.
     final = _pass(df, names, y, family, {k: fits[k].beta for k in keys} if block else {None: fits[None].beta}, block)
     for k in keys:

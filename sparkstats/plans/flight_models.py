@@ -417,19 +417,21 @@ def stepwise_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = airport_months(spark, data_dir).cache()
     terms = ["intercept", "log_flights", "winter", "summer", "log_distance", "weekend_share"]
     const = _log_factorial_total(obs)
-    fit = glm.fit_glm(obs, terms, "y", "poisson")[None]
+    fit = glm.fit_glm(obs, terms, "y", "poisson", final_pass=False)[None]
     aic = _poisson_aic(fit, len(terms), const)
     steps = [(0, None, aic, list(terms))]
     while len(terms) > 1:
         trials = []
         for t in terms[1:]:
             sub = [x for x in terms if x != t]
-            f = glm.fit_glm(obs, sub, "y", "poisson")[None]
-            trials.append((_poisson_aic(f, len(sub), const), t, sub))
-        best = min(trials)
+            # Warm start from the current model without the dropped term.
+            warm = {None: np.array([fit.beta[terms.index(x)] for x in sub])}
+            f = glm.fit_glm(obs, sub, "y", "poisson", start=warm, final_pass=False)[None]
+            trials.append((_poisson_aic(f, len(sub), const), t, sub, f))
+        best = min(trials, key=lambda x: x[0])
         if best[0] >= aic:
             break
-        aic, dropped, terms = best
+        aic, dropped, terms, fit = best
         steps.append((len(steps), dropped, aic, list(terms)))
     obs.unpersist()
     return spark.createDataFrame(steps, "step int, dropped string, aic double, terms array<string>")
