@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 
 from sparkstats.plans import films, flights, stocks
-from sparkstats.plans.reference_sql import reference_sql
+from sparkstats.plans.expected_sql import expected_sql
 from tests.oracle import data_dir, duck
 
 SF = "sf0.01"
 
 
 def points():
-    p = duck(reference_sql()["film_score_minmax"], data_dir(SF)).sort_values("film_id")
+    p = duck(expected_sql()["film_score_minmax"], data_dir(SF)).sort_values("film_id")
     return p.film_id.to_numpy(), p[["x_rate", "x_number"]].to_numpy(dtype=float)
 
 
