@@ -353,7 +353,10 @@ def article_lda_topics(spark: SparkSession, data_dir: str, k: int = 10, max_iter
     rows += [("bound", None, None, "log_likelihood", float(model.logLikelihood(data))),
              ("bound", None, None, "log_perplexity", float(model.logPerplexity(data)))]
     head = spark.createDataFrame(rows, "section string, topic int, rank int, term string, weight double")
-    mix = model.transform(data).select("article_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "w"))
+    # Articles with no counted term have no topic mix (LDA returns zeros); they are left out.
+    mixes = model.transform(data).select("article_id", vector_to_array("topicDistribution").alias("d"))
+    mixes = mixes.filter(F.aggregate("d", F.lit(0.0), lambda acc, x: acc + x) > 0)
+    mix = mixes.select("article_id", F.posexplode("d").alias("topic", "w"))
     mix = mix.select(F.lit("article_topic").alias("section"), F.col("topic").cast("int"), F.lit(None).cast("int").alias("rank"),
                      F.col("article_id").cast("string").alias("term"), F.col("w").alias("weight"))
     return head.unionByName(mix)
