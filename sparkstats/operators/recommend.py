@@ -38,8 +38,11 @@ def item_similarity(pairs: DataFrame, min_raters: int = 3) -> DataFrame:
 def recommend(resolved: DataFrame, similarity: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
     """Top n unseen items per user, each scored by its highest correlation with an item the user rated."""
     sim = similarity.filter(F.col("correlation").isNotNull())
-    both = sim.select(F.col("title_a").alias("seen"), F.col("title_b").alias("cand"), "correlation").unionByName(
-        sim.select(F.col("title_b").alias("seen"), F.col("title_a").alias("cand"), "correlation"))
+    # Both directions come from one pass over the similarity rows (a union
+    # of two selections would compute the pair aggregate twice).
+    both = sim.select(F.explode(F.array(
+        F.struct(F.col("title_a").alias("seen"), F.col("title_b").alias("cand"), "correlation"),
+        F.struct(F.col("title_b").alias("seen"), F.col("title_a").alias("cand"), "correlation"))).alias("d")).select("d.*")
     seen = resolved.select(F.col(user), F.col(item).alias("seen"))
     scored = seen.join(both, "seen").groupBy(user, "cand").agg(F.max("correlation").alias("score"))
     unseen = scored.join(resolved.select(F.col(user), F.col(item).alias("cand")), [user, "cand"], "left_anti")
