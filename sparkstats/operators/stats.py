@@ -87,6 +87,20 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return pearson_matrix(rank_cols, cols)
 
 
+def weighted_moments(df: DataFrame, cols: Sequence[str], weight: str) -> DataFrame:
+    """Per-column weighted mean and unbiased weighted variance, sum w (x - m)^2 / (W - sum w^2 / W)."""
+    w = F.col(weight).cast("double")
+    aggs = [F.sum(w).alias("_W"), F.sum(w * w).alias("_W2")]
+    for c in cols:
+        aggs += [F.sum(w * F.col(c)).alias(f"{c}__s1"), F.sum(w * F.col(c) * F.col(c)).alias(f"{c}__s2")]
+    wide = df.agg(*aggs)
+    stack = ", ".join(f"'{c}', `{c}__s1`, `{c}__s2`" for c in cols)
+    long = wide.selectExpr("_W", "_W2", f"stack({len(cols)}, {stack}) as (column, s1, s2)")
+    mean = F.col("s1") / F.col("_W")
+    var = (F.col("s2") - F.col("_W") * mean * mean) / (F.col("_W") - F.col("_W2") / F.col("_W"))
+    return long.select("column", mean.alias("mean"), var.alias("variance"), F.col("_W").alias("weight_sum"))
+
+
 def vector_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per-dimension count, mean, variance (n - 1), min, max and non-zero count."""
     aggs = [F.count(F.lit(1)).alias("_n")]

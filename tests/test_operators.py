@@ -235,3 +235,35 @@ def test_html_records(spark):
     assert links == ["x.html", "y"]
     recs = html.extract_records(pages, "item", ["title", "link"]).orderBy("position").collect()
     assert [(r["title"], r["link"]) for r in recs] == [("T1", "u1"), ("T2", None)]
+
+
+def test_weighted_summary_known_answer(spark):
+    # (1, 1, 1) at weight 1 and (1, 2, 3) at weight 0: the weighted mean is (1, 1, 1).
+    df = spark.createDataFrame([(1.0, 1.0, 1.0, 1.0), (1.0, 2.0, 3.0, 0.0)], "a double, b double, c double, w double")
+    got = {r["column"]: r["mean"] for r in stats.weighted_moments(df.union(df.filter("w > 0")), ["a", "b", "c"], "w").collect()}
+    assert got == {"a": 1.0, "b": 1.0, "c": 1.0}
+    plain = {r["column"]: r["mean"] for r in stats.vector_summary(df, ["a", "b", "c"]).collect()}
+    assert plain == {"a": 1.0, "b": 1.5, "c": 2.0}
+
+
+def test_sparse_classify_unknown_terms(spark):
+    from sparkstats.operators.text import sparse_classify
+
+    docs = spark.createDataFrame([(1, "good", 2.0), (1, "bad", 1.0), (2, "unseen", 5.0), (3, "bad", 1.0)],
+                                 "doc_id int, term string, value double")
+    w = spark.createDataFrame([("good", 0.5), ("bad", -0.75)], "term string, weight double")
+    got = {r["doc_id"]: (r["score"], r["predicted"]) for r in sparse_classify(docs, w).collect()}
+    assert got == {1: (0.25, 1), 2: (0.0, 0), 3: (-0.75, 0)}
+
+
+def test_json_lines_and_text_lines(spark, tmp_path):
+    from sparkstats.sources import text_formats
+
+    p = tmp_path / "people.json"
+    p.write_text('{"name": "a", "age": 3}\n{"name": "b"}\n')
+    people = text_formats.read_json(spark, str(p), "name string, age long").orderBy("name").collect()
+    assert [(r["name"], r["age"]) for r in people] == [("a", 3), ("b", None)]
+    out = str(tmp_path / "lines")
+    text_formats.write_lines(text_formats.from_records(spark, [("x", None), ("y", 2)], "k string, v int"), out)
+    assert sorted(r[0] for r in spark.read.text(out).collect()) == ["x\t", "y\t2"]
+    assert len(text_formats.to_local(spark.range(100), 7)) == 7
