@@ -11,6 +11,8 @@ from sparkstats.operators import cluster, neighbors, recommend
 from sparkstats.sources import tables
 
 SCORE_FEATURES = ["x_rate", "x_number"]
+# Upper bound on the class-moment table that is inlined into every scored row.
+MAX_LABELS = 10_000
 
 
 def resolved_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +154,9 @@ def film_genre_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
     mom = (train.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("mean_rating").alias("m1"),
                                       F.var_samp("mean_rating").alias("v1"), F.avg("n_raters").alias("m2"),
                                       F.var_samp("n_raters").alias("v2"))
-           .filter((F.col("n") >= 2) & (F.col("v1") > 0) & (F.col("v2") > 0)).collect())
+           .filter((F.col("n") >= 2) & (F.col("v1") > 0) & (F.col("v2") > 0)).limit(MAX_LABELS + 1).collect())
+    if len(mom) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} labels; the class table is carried into every row")
     if not mom:
         return test.select("film_id", "label", F.lit(None).cast("string").alias("predicted"))
     classes = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["m1"]).alias("m1"), F.lit(r["v1"]).alias("v1"),

@@ -219,7 +219,8 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def stratified_delay_mean(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Stratified (by carrier) and simple hash samples of arrival delay beside the true mean."""
-    df = _keyed(flights(spark, data_dir).filter(F.col("arrdelay").isNotNull())).select("uniquecarrier", "row_key", "arrdelay")
+    # The keyed rows feed both samples, the stratum sizes and the true mean.
+    df = _keyed(flights(spark, data_dir).filter(F.col("arrdelay").isNotNull())).select("uniquecarrier", "row_key", "arrdelay").cache()
     strat = df.withColumn("_h", key_hash(42, F.col("row_key")))
     quota = F.greatest(F.lit(1), sampling.round_half_up(F.lit(fraction) * F.col("_group_n")))
     sample = sampling.smallest_per_group(strat, ["uniquecarrier"], "_h", "row_key", quota)
