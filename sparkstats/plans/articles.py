@@ -209,7 +209,9 @@ def article_stratified_split(spark: SparkSession, data_dir: str, share: float =
     quota = sampling.round_half_up(F.lit(share) * F.col("_group_n"))
     out = sampling.rank_split(hashed, ["label"], "_h", "article_id", quota).select("article_id", "label", "split")
     out = out.cache()
-    out.write.mode("overwrite").partitionBy("split").parquet(run_dir(spark, "article_split"))
+    root = run_dir(spark, "article_split")
+    for part in ("train", "test"):
+        out.filter(F.col("split") == part).write.mode("overwrite").parquet(f"{root}/{part}")
     return out
 
 

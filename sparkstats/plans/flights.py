@@ -260,8 +260,11 @@ def flights_holdout_split(spark: SparkSession, data_dir: str, train_share: float
     labelled = df.withColumn("random_split", F.when(u < train_share, "train").otherwise("test")).withColumn(
         "time_split", F.when(F.col("year") == test_year, "test").otherwise("train"))
     root = run_dir(spark, "flights_split")
+    labelled = labelled.cache()
     for kind in ("random_split", "time_split"):
-        labelled.write.mode("overwrite").partitionBy(kind).parquet(f"{root}/{kind}")
+        for part in ("train", "test"):
+            labelled.filter(F.col(kind) == part).drop("random_split", "time_split").write.mode("overwrite").parquet(
+                f"{root}/{kind.replace('_split', '')}_{part}")
     return labelled.select("row_key", "year", "random_split", "time_split")
 
 
