@@ -4,7 +4,6 @@ passed in as literals."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np

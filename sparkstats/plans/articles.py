@@ -85,13 +85,8 @@ def _space_rows(spark, data_dir):
 
 def article_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf x ln((N + 1) / (df + 1)) per article and space-mode term; N counts every article."""
-    rows = _space_rows(spark, data_dir)
-    n = articles(spark, data_dir).agg(F.count(F.lit(1)).alias("_N"))
-    tf = rows.groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    dfreq = rows.groupBy("term").agg(F.count_distinct("article_id").alias("_df"))
-    out = tf.join(dfreq, "term").crossJoin(F.broadcast(n))
-    idf = F.log((F.col("_N") + 1.0) / (F.col("_df") + 1.0))
-    return out.select("article_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf"))
+    n = articles(spark, data_dir).agg(F.count(F.lit(1)).alias("N_docs"))
+    return text.tf_idf(_space_rows(spark, data_dir), "article_id", "term", n)
 
 
 def article_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
