@@ -152,3 +152,31 @@ def fit_glm(df: DataFrame, names: Sequence[str], y: str, family: str, block: str
 def normal_two_sided_p(z: float) -> float:
     """2 (1 - Phi(|z|)) through the complementary error function."""
     return math.erfc(abs(z) / math.sqrt(2.0))
+
+
+def combine_dlsa(fits: dict):
+    """theta = (sum H_k)^-1 sum H_k theta_k and its covariance (sum H_k)^-1, from per-block fits."""
+    h = sum(f.information for f in fits.values())
+    ht = sum(f.information @ f.beta for f in fits.values())
+    cov = np.linalg.inv(h)
+    return cov @ ht, cov
+
+
+def gaussian_block_fits(df: DataFrame, names: Sequence[str], y: str, block: str) -> dict:
+    """Least-squares fit per block from one grouped Gram aggregate; H_k = X_k'X_k / sigma^2 is taken with sigma^2 = 1,
+    which cancels in the combination, so Gaussian DLSA reproduces the full least-squares estimate."""
+    p = len(names)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(p):
+        aggs.append(F.sum(F.col(names[i]) * F.col(y)).alias(f"g{i}"))
+        for j in range(i, p):
+            aggs.append(F.sum(F.col(names[i]) * F.col(names[j])).alias(f"h{i}_{j}"))
+    fits = {}
+    for row in df.groupBy(block).agg(*aggs).collect():
+        h = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+        g = np.array([row[f"g{i}"] for i in range(p)])
+        fits[row[block]] = Fit(np.linalg.solve(h, g), h, float("nan"), int(row["n"]), 1, True)
+    return fits

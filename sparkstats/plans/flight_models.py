@@ -167,10 +167,7 @@ def block_logistic_delay(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 def delay_dlsa(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Distributed least-squares approximation: theta = (sum H_k)^-1 sum H_k theta_k."""
     fits = _blocked_fits(spark, data_dir, k)
-    h = sum(f.information for f in fits.values())
-    ht = sum(f.information @ f.beta for f in fits.values())
-    cov = np.linalg.inv(h)
-    theta = cov @ ht
+    theta, cov = glm.combine_dlsa(fits)
     se = np.sqrt(np.diag(cov))
     return spark.createDataFrame([(t, float(b), float(s)) for t, b, s in zip(LOGIT_TERMS, theta, se)],
                                  "term string, estimate double, std_error double")
