@@ -36,7 +36,7 @@ def _cell(col: Column, edges: list[float]) -> Column:
 
 
 def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features: Sequence[str], k: int,
-                      exclude_self: bool = False, per_cell: int = 4) -> DataFrame:
+                      exclude_self: bool = False, per_cell: int = 8, start_ring: int = 2) -> DataFrame:
     """(query id, rank, neighbor id, distance) of the k nearest base rows, ties by neighbor id."""
     fx = features[0]
     fy = features[1] if len(features) > 1 else None
@@ -55,7 +55,7 @@ def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features:
     dist = F.sqrt(sum(((F.col(f"q_{c}") - F.col(f"b_{c}")) ** 2 for c in features), F.lit(0.0)))
     settled = []
     pending = q
-    r = 1
+    r = start_ring
     while True:
         covers_all = r >= max(nx, ny)
         offsets = F.sequence(F.lit(-r), F.lit(r))
