@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -8,8 +7,9 @@ from sparkstats.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_SET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="sparkstats-test-")
-    session = build_session("local[8]", "sparkstats-tests", 8, extra)
+    session = build_session("local[8]", "sparkstats-tests", 8)
+    sc = session.sparkContext
+    # Use the session's checkpoint folder; take a fresh one only when none is set.
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparkstats-test-"))
     yield session
