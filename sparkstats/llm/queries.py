@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import quality, secrets
+from sparkstats.llm import markov, near_duplicates as near, packing, quality, secret_scan as secrets, toxicity
+from sparkstats.llm.storage import stored
+from sparkstats.llm.vocabulary import vocabulary_path
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,3 +32,41 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(_span_list(F.col("known")), 256).alias("base_sha256"),
                         _span_list(F.sort_array(F.concat("known", "added"))).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens, placed in sequences of 2048 tokens."""
+    return pack_documents(_table(spark, sf_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs, vocabulary_path("byte_bpe_50k.tiktoken"))
+    slim = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(slim)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones outside the held-out quarter."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"),
+                         toxicity.language_threshold(F.col("lang"), model).alias("threshold"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+                         (F.col("score") >= F.col("threshold")).alias("flagged"))
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a hidden Markov model that six sevenths of them train."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    training = docs.where(~held_out()).select("doc_id", "text")
+    words = markov.count_words(training)
+    scored = markov.score_texts(docs, words, markov.train_states(training, words))
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by three quarters or more."""
+    return near.near_duplicates(_table(spark, sf_dir, "documents"))

@@ -80,7 +80,8 @@ def word_hashes(texts: pa.Array, lower: bool = True, prefixes: tuple[int, ...] =
     """Hashes of all words, and n + 1 positions: text i has the words [first[i], first[i + 1]).
 
     With ``prefixes`` the result has a column for the word and one for each
-    prefix of so many bytes (the whole word, where it is shorter).
+    prefix of so many bytes, or suffix for a negative number (the whole word,
+    where it is shorter).
     Bytes are taken block by block, cut between words, so memory beyond the
     result does not depend on the length of a text.
     """
@@ -97,7 +98,9 @@ def word_hashes(texts: pa.Array, lower: bool = True, prefixes: tuple[int, ...] =
         starts, ends = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
         h = span_hashes(block, starts, ends, lower)
         if prefixes:
-            h = np.column_stack([h, *(span_hashes(block, starts, np.minimum(ends, starts + p), lower) for p in prefixes)])
+            h = np.column_stack([h, *(
+                span_hashes(block, *((starts, np.minimum(ends, starts + p)) if p > 0 else (np.maximum(starts, ends + p), ends)), lower)
+                for p in prefixes)])
         found.append(h)
         places.append(starts + at)
         at = end
