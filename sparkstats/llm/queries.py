@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import markov, near_duplicates as near, packing, quality, secret_scan as secrets, toxicity
+from sparkstats.llm import byte_pairs, embedding_groups as embeddings, markov, near_duplicates as near, packing
+from sparkstats.llm import personal_data, quality, secret_scan as secrets, toxicity
 from sparkstats.llm.storage import stored
 from sparkstats.llm.vocabulary import vocabulary_path
 
@@ -70,3 +71,25 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return near.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    path = vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(_table(spark, sf_dir, "documents"), path)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the certain places, and all places."""
+    found = _table(spark, sf_dir, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
+    kinds = F.transform("found", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    certain = F.filter("found", lambda x: x["rank"] < 4)
+    return found.select("doc_id", *counts, F.sha2(_span_list(certain), 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"))
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is 0.98 or more."""
+    return embeddings.embedding_groups(_table(spark, sf_dir, "embeddings"))
