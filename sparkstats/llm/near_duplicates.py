@@ -24,6 +24,12 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 HALVES = 16
 HASHES = 3
+#: Of the 96 minhashes, those whose last four bits may differ between candidates.  Sets of
+#: similarity 0.75 differ in 22 on average, and in more than 38 once in ten thousand pairs.
+MOST_DIFFERENT = 38
+#: Shingles whose frequency is known when they are ranked; a bound on memory that no result depends on.
+COMMON_SHINGLES = 1 << 16
+BIT_WORDS = 2 * HALVES * HASHES // 16
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _MASKS = _rng.integers(0, 1 << 32, 2 * HALVES * HASHES, dtype=np.uint64).astype(np.uint32)
@@ -49,19 +55,21 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def half_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """The left and then the right half keys of each non-empty set, one row for each set."""
+def half_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The left and then the right half keys of each non-empty set, and the last four bits of all its minhashes."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     low = (values >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(sets), 2 * HALVES), np.uint64)
+    keys, bits = (np.zeros((len(sets), n), np.uint64) for n in (2 * HALVES, BIT_WORDS))
     for k in range(2 * HALVES * HASHES):
-        keys[:, k // HASHES] += np.minimum.reduceat((low ^ _MASKS[k]) * _SPREAD[k], starts) * _FACTORS[k % HASHES]
-    return mix(keys + np.arange(1, 2 * HALVES + 1, dtype=np.uint64) * _FACTORS[-1])
+        least = np.minimum.reduceat((low ^ _MASKS[k]) * _SPREAD[k], starts).astype(np.uint64)
+        keys[:, k // HASHES] += least * _FACTORS[k % HASHES]
+        bits[:, k // 16] |= (least & np.uint64(15)) << np.uint64(4 * (k % 16))
+    return mix(keys + np.arange(1, 2 * HALVES + 1, dtype=np.uint64) * _FACTORS[-1]), bits
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, same, also, halves): set size, two fingerprints of the set, and its half keys."""
+    """(doc_id, n_shingles, same, also, halves, bits): set size, two fingerprints of the set, half keys and minhash bits."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1), 2 << 20):
@@ -69,16 +77,17 @@ def sketches(docs: DataFrame) -> DataFrame:
                 size = np.array([len(s) for s in sets])
                 full = np.flatnonzero(size)
                 marks = np.zeros((2, len(sets)), np.uint64)
-                keys = half_keys([sets[k] for k in full]) if len(full) else np.zeros((0, 2 * HALVES), np.uint64)
+                found = half_keys([sets[k] for k in full]) if len(full) else (np.zeros(0, np.uint64),) * 2
                 for k in full:
                     marks[:, k] = sets[k].sum(), mix(sets[k]).sum()
-                at = np.concatenate(([0], np.cumsum((size > 0) * 2 * HALVES))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(size), *(pa.array(m.view(np.int64)) for m in marks), lists],
-                                                 ["doc_id", "n_shingles", "same", "also", "halves"])
+                at = np.concatenate(([0], np.cumsum(size > 0)))
+                lists = [pa.ListArray.from_arrays(pa.array((at * n).astype(np.int32)), pa.array(x.ravel().view(np.int64)))
+                         for n, x in zip((2 * HALVES, BIT_WORDS), found)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(size), *(pa.array(m.view(np.int64)) for m in marks), *lists],
+                                                 ["doc_id", "n_shingles", "same", "also", "halves", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, same long, also long, halves array<long>")
+        sketch, "doc_id long, n_shingles long, same long, also long, halves array<long>, bits array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -113,6 +122,17 @@ def _sized(low: str, high: str):
     return F.least(low, high) * 100 >= F.greatest(low, high) * SIMILARITY_PERCENT
 
 
+def _alike(low: str, high: str):
+    """Whether so few minhashes differ that the sets may be similar."""
+    def different(k: int):
+        x = F.get(low, F.lit(k)).bitwiseXOR(F.get(high, F.lit(k)))
+        for shift in (2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return sum((different(k) for k in range(1, BIT_WORDS)), different(0)) <= MOST_DIFFERENT
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -121,51 +141,99 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one doc_id count as one document with the links of all of them; rows
     without doc_id link with nothing and are kept.
 
-    Equal sets are first reduced to one representative.  Every half key then
-    links its documents with its smallest one, which joins large groups
-    without comparing all their pairs; table keys are formed only where half
-    keys still hold several components, and there every pair between
-    components is compared.
+    Equal sets are first reduced to one representative.  The documents of
+    every half key are then compared with two of them picked by hash, other
+    ones for each key, which joins large groups without comparing all pairs.  Table keys are formed only where half
+    keys still hold several components.  Documents of tables that mix
+    components are compared across these wherever they share a rare shingle.
     """
     all_rows = stored(sketches(docs), "sketches")
     equal = stored(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("same", "also", "n_shingles")
-                   .agg(F.min("doc_id").alias("doc"), F.first("halves").alias("halves")), "distinct-sets")
+                   .agg(F.min("doc_id").alias("doc"), F.first("halves").alias("halves"), F.first("bits").alias("bits")), "distinct-sets")
     halves = equal.select("doc", F.col("n_shingles").alias("n"), F.posexplode("halves").alias("place", "half"))
-    several = stored(halves.groupBy("half").agg(F.min(F.struct("doc", "n")).alias("low"), F.max("doc").alias("high"))
-                     .where("low.doc != high").select("half", "low"), "shared-halves")
+    chance = F.xxhash64("half", "doc")
+    several = stored(halves.groupBy("half").agg(F.min_by("doc", chance).alias("one"), F.max_by("doc", chance).alias("two"), F.count("*").alias("docs"))
+                     .where("docs > 1").drop("docs"), "shared-halves")
     shared = stored(halves.join(several, "half").withColumn("right", F.col("place") >= HALVES), "shared-halves")
-    both = lambda: F.min("right") != F.max("right")
-    ids = shared.groupBy(F.col("doc").alias("doc_id")).agg(both().alias("both")).where("both").select("doc_id")
+    ids = (shared.groupBy(F.col("doc").alias("doc_id")).agg((F.min("right") != F.max("right")).alias("both"))
+           .where("both").select("doc_id"))
     sets = stored(_sets_of(docs, ids), "shingles")
 
-    stars = stored(shared.where(F.col("doc") != F.col("low.doc")).where(_sized("n", "low.n")).groupBy(F.col("doc").alias("a"), F.col("low.doc").alias("b"))
-                   .agg(both().alias("both")).where("both").select("a", "b"), "pairs")
+    met = stored(shared.select("doc", F.explode(F.array("one", "two")).alias("other")).where("doc != other")
+                 .select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b")).distinct(), "pairs")
+    size_a, size_b = (equal.select(F.col("doc").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    stars = stored(met.join(size_a, "a").join(size_b, "b").where(_sized("n_a", "n_b") & _alike("bits_a", "bits_b")).select("a", "b"), "pairs")
     links = stored(_confirm(stars, sets), "links")
     groups = connected_components(links).withColumnRenamed("node", "doc")
-    tables = _open_tables(shared, groups)
-    # Every pair between the largest component of a table and the rest, and within the rest.
-    rest = tables.where("component != main").select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("part_a"))
-    every = tables.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("part_b"))
-    pairs = (rest.join(every, "key").where("part_a != part_b").where(_sized("n_a", "n_b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = stored(_confirm(stored(pairs, "pairs"), sets), "links")
+    open_docs = _mixed(_table_keys(shared, groups)).select("doc", "n", "component").distinct()
+    rare = _rare_shingles(sets, stored(open_docs.join(equal.select("doc", "bits"), "doc"), "open-documents"))
+    tables = _mixed(rare)
+    # Every pair between the largest component at a shingle and the rest, and within the rest.
+    rest = tables.where("component != main").select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("part_a"), F.col("bits").alias("bits_a"))
+    every = tables.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("part_b"), F.col("bits").alias("bits_b"))
+    met = (rest.join(every, "key").where("part_a != part_b").where(_sized("n_a", "n_b")).where(_alike("bits_a", "bits_b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    more = stored(_confirm(stored(met, "pairs").join(stars, ["a", "b"], "left_anti"), sets), "links")
     final = connected_components(links.union(more)).withColumnRenamed("node", "doc")
 
     found = (equal.join(final, "doc", "left").select("same", "also", "n_shingles", F.coalesce("component", "doc").alias("component")))
-    ids = all_rows.drop("halves").join(stored(found, "components"), ["same", "also", "n_shingles"], "left")
+    ids = all_rows.drop("halves", "bits").join(stored(found, "components"), ["same", "also", "n_shingles"], "left")
     return ids.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                       F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _open_tables(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows (key, doc, n, component, main) of the tables that hold several components; main is the commonest one."""
+def _table_keys(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (key, doc, n, component) of all tables, from the half keys that hold several components."""
     marked = stored(shared.select("half", "right", "doc", "n").join(groups, "doc", "left")
                     .withColumn("component", F.coalesce("component", "doc")), "shared-halves")
     mixed = stored(marked.groupBy("half").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("half"), "mixed-halves")
     lists = (marked.join(mixed, "half").groupBy("doc", "n", "component")
              .agg(F.collect_set(F.when(~F.col("right"), F.col("half"))).alias("l"), F.collect_set(F.when(F.col("right"), F.col("half"))).alias("r")))
-    keys = stored(lists.select("doc", "n", "component", F.explode("l").alias("left"), "r")
+    return stored(lists.select("doc", "n", "component", F.explode("l").alias("left"), "r")
                   .select("doc", "n", "component", F.explode(F.transform("r", lambda x: F.xxhash64("left", x))).alias("key")), "table-keys")
+
+
+def _mixed(keys: DataFrame) -> DataFrame:
+    """The rows of keys that hold several components, with the commonest of these as main."""
     counted = keys.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-    return stored(keys.join(stored(counted.where("parts > 1").select("key", F.col("most.component").alias("main")), "mixed-tables"), "key"), "mixed-tables")
+    return stored(keys.join(stored(counted.where("parts > 1").select("key", F.col("most.component").alias("main")), "mixed-keys"), "key"), "mixed-keys")
+
+
+def _rare_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``docs`` with a row for each of its rarest shingles, as key.
+
+    Two sets of similarity 0.75 share at least one of the rarest quarter (and
+    one more) of either, whatever fixed order ranks the shingles.  Here those
+    found common in many documents come last, so that documents which share
+    no more than a well-known passage do not meet.
+    """
+    chosen = stored(sets.withColumnRenamed("doc_id", "doc").join(docs, "doc"), "open-sets")
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(np.frombuffer(b"".join(x.as_py() for x in batch.column(0)), np.uint64), return_counts=True)
+            top = np.argsort(-counts, kind="stable")[:COMMON_SHINGLES]
+            top = top[counts[top] > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(values[top].view(np.int64)), pa.array(counts[top])], ["shingle", "n"])
+
+    counts = (chosen.select("shingles").mapInArrow(common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    order = np.argsort(counts["shingle"].to_numpy().view(np.uint64))
+    known = docs.sparkSession.sparkContext.broadcast((counts["shingle"].to_numpy().view(np.uint64)[order], counts["n"].to_numpy()[order]))
+
+    def rarest(column: pa.Array) -> pa.Array:
+        shingles, times = known.value
+        found = []
+        for item in column:
+            own = np.frombuffer(item.as_buffer(), np.uint64)
+            rank = np.zeros(len(own), np.int64)
+            if len(shingles):
+                at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                rank = np.where(shingles[at] == own, times[at], 0)
+            size = len(own) - -(-SIMILARITY_PERCENT * len(own) // 100) + 1
+            found.append(own[np.lexsort((own, rank))[:size]].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    rows = chosen.select("doc", "n", "component", "bits", F.arrow_udf(rarest, "array<long>")("shingles").alias("keys"))
+    return stored(rows.select("doc", "n", "component", "bits", F.explode("keys").alias("key")), "rare-shingles")
