@@ -48,6 +48,6 @@ def decode_image_url(url: Column) -> Column:
     rest = F.when(url.startswith(IMAGE_URL_PREFIX), F.substring(url, len(IMAGE_URL_PREFIX) + 1, 1 << 30))
     raw = F.when(rest.rlike("^[A-Za-z0-9+/]*={0,2}$") & (F.length(rest) % 4 == 0),
                  F.try_to_binary(rest, F.lit("base64")))
-    decoded = F.decode(raw, "UTF-8")
+    decoded = F.try_validate_utf8(raw.cast("string"))
     return F.when(decoded.startswith(IMAGE_URL_PATTERN),
                   F.substring(decoded, len(IMAGE_URL_PATTERN) + 1, 1 << 30))

@@ -55,7 +55,7 @@ def multiclass_metrics(confusion: DataFrame) -> DataFrame:
         F.sum(share * F.col("precision")).alias("weighted_precision"),
         F.sum(share * F.col("recall")).alias("weighted_recall"),
         F.sum(share * F.col("f1")).alias("weighted_f1"))
-    return out.select("accuracy", ((F.col("accuracy") - F.col("p_e")) / (1 - F.col("p_e"))).alias("kappa"),
+    return out.select("accuracy", F.try_divide(F.col("accuracy") - F.col("p_e"), 1 - F.col("p_e")).alias("kappa"),
                       "mean_recall", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
@@ -74,7 +74,7 @@ def curve_areas(df: DataFrame, label: Column, score: Column) -> DataFrame:
     rows = cum.crossJoin(F.broadcast(totals))
     tp, fp = F.col("pos_cum").cast("double"), F.col("neg_cum").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
-    recall, recall0 = tp / F.col("P"), tp0 / F.col("P")
+    recall, recall0 = F.try_divide(tp, F.col("P")), F.try_divide(tp0, F.col("P"))
     precision = tp / (tp + fp)
     precision0 = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(precision)
     neg_below = F.col("N") - F.col("neg_cum")

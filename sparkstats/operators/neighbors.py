@@ -32,7 +32,7 @@ def _edges(df: DataFrame, col: str, bins: int) -> list[float]:
 def _cell(col: Column, edges: list[float]) -> Column:
     if not edges:
         return F.lit(0)
-    return sum(((col >= F.lit(e)).cast("int") for e in edges), F.lit(0))
+    return F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= col))
 
 
 def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features: Sequence[str], k: int,

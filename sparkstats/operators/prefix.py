@@ -9,8 +9,10 @@ of the ranges before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ def prefix_sums(df: DataFrame, order_col: str, value_cols: Sequence[str], descen
     key = -key if descending else key
     staged = df.withColumn("_k", key)
     bounds = staged.approxQuantile("_k", [i / n_ranges for i in range(1, n_ranges)], 0.001)
-    bounds = sorted(set(b for b in bounds if b is not None))
+    bounds = sorted({b for b in bounds if b is not None and math.isfinite(b)})
+    splits = [-math.inf, *bounds, math.inf]
     if bounds:
-        bucket = sum((F.col("_k") > F.lit(b)).cast("int") for b in bounds)
+        staged = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket", handleInvalid="keep").transform(staged.where("_k is not null"))
     else:
-        bucket = F.lit(0)
-    staged = staged.withColumn("_bucket", bucket)
+        staged = staged.withColumn("_bucket", F.lit(0))
     totals = staged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")

@@ -3,6 +3,8 @@ naive Bayes with a saved model, and MLlib text pipelines."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -201,7 +203,7 @@ def article_stratified_split(spark: SparkSession, data_dir: str, share: float =
     """70% of each label class to 'train' by key-hash rank, the rest to 'test'; both written as tables."""
     a = articles(spark, data_dir).filter(F.col("label").isNotNull()).select("article_id", "label")
     hashed = a.withColumn("_h", key_hash(42, F.col("article_id")))
-    quota = sampling.round_half_up(F.lit(share) * F.col("_group_n"))
+    quota = sampling.round_half_up(F.lit(Decimal(str(share))) * F.col("_group_n"))
     out = sampling.rank_split(hashed, ["label"], "_h", "article_id", quota).select("article_id", "label", "split")
     out = out.cache()
     root = run_dir(spark, "article_split")
@@ -275,11 +277,12 @@ def article_text_stages(spark: SparkSession, data_dir: str, overrides: dict | No
                          vector_to_array("probability")[1].alias("probability_1"))
 
 
-def _count_features(train, test, vocab_size=5000):
-    from pyspark.ml.feature import CountVectorizer
+def _count_features(train, test):
+    """Counts of all terms, hashed, so that no term is left out."""
+    from pyspark.ml.feature import HashingTF
 
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=2).fit(train)
-    return cv.transform(train), cv.transform(test)
+    tf = HashingTF(inputCol="tokens", outputCol="features")
+    return tf.transform(train), tf.transform(test)
 
 
 def _eval(scored, name):
@@ -340,9 +343,10 @@ def article_lda_topics(spark: SparkSession, data_dir: str, k: int = 10, max_iter
     from pyspark.ml.functions import vector_to_array
 
     a = articles(spark, data_dir).select("article_id", word_tokens(F.col("body")).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=5000, minDF=2).fit(a)
+    terms = a.select(F.explode("tokens").alias("t")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(1, terms), minDF=1).fit(a)
     data = cv.transform(a).cache()
-    model = LDA(k=k, maxIter=max_iter, seed=42, optimizer="online").fit(data)
+    model = LDA(k=k, maxIter=max_iter, seed=42, optimizer="online", subsamplingRate=1.0).fit(data)
     vocab = cv.vocabulary
     topics = model.describeTopics(top_terms).collect()
     rows = [("topic_term", int(t["topic"]), r + 1, vocab[i], float(w))
@@ -350,10 +354,10 @@ def article_lda_topics(spark: SparkSession, data_dir: str, k: int = 10, max_iter
     rows += [("bound", None, None, "log_likelihood", float(model.logLikelihood(data))),
              ("bound", None, None, "log_perplexity", float(model.logPerplexity(data)))]
     head = spark.createDataFrame(rows, "section string, topic int, rank int, term string, weight double")
-    # Articles with no counted term have no topic mix (LDA returns zeros); they are left out.
+    # Articles without terms have no topic mix (LDA returns zeros): their weights are null.
     mixes = model.transform(data).select("article_id", vector_to_array("topicDistribution").alias("d"))
-    mixes = mixes.filter(F.aggregate("d", F.lit(0.0), lambda acc, x: acc + x) > 0)
-    mix = mixes.select("article_id", F.posexplode("d").alias("topic", "w"))
+    known = F.aggregate("d", F.lit(0.0), lambda acc, x: acc + x) > 0
+    mix = mixes.select("article_id", known.alias("known"), F.posexplode("d").alias("topic", "w")).withColumn("w", F.when(F.col("known"), F.col("w")))
     mix = mix.select(F.lit("article_topic").alias("section"), F.col("topic").cast("int"), F.lit(None).cast("int").alias("rank"),
                      F.col("article_id").cast("string").alias("term"), F.col("w").alias("weight"))
     return head.unionByName(mix)
