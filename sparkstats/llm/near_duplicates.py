@@ -122,6 +122,16 @@ def _sized(low: str, high: str):
     return F.least(low, high) * 100 >= F.greatest(low, high) * SIMILARITY_PERCENT
 
 
+def _enough_left():
+    """Whether two sets whose first common shingle has these places can still be similar.
+
+    What they share lies at or after those places.  A similar pair passes at
+    its first common shingle, whatever becomes of it at later ones.
+    """
+    shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return shared * (100 + SIMILARITY_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILARITY_PERCENT
+
+
 def _alike(low: str, high: str):
     """Whether so few minhashes differ that the sets may be similar."""
     def different(k: int):
@@ -169,9 +179,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rare = _rare_shingles(sets, stored(open_docs.join(equal.select("doc", "bits"), "doc"), "open-documents"))
     tables = _mixed(rare)
     # Every pair between the largest component at a shingle and the rest, and within the rest.
-    rest = tables.where("component != main").select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("part_a"), F.col("bits").alias("bits_a"))
-    every = tables.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("part_b"), F.col("bits").alias("bits_b"))
-    met = (rest.join(every, "key").where("part_a != part_b").where(_sized("n_a", "n_b")).where(_alike("bits_a", "bits_b"))
+    rest, every = (rows.select("key", F.col("doc").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "place", "component", "bits")))
+                   for x, rows in (("a", tables.where("component != main")), ("b", tables)))
+    met = (rest.join(every, "key").where("component_a != component_b").where(_enough_left()).where(_alike("bits_a", "bits_b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     more = stored(_confirm(stored(met, "pairs").join(stars, ["a", "b"], "left_anti"), sets), "links")
     final = connected_components(links.union(more)).withColumnRenamed("node", "doc")
@@ -201,7 +211,7 @@ def _mixed(keys: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """``docs`` with a row for each of its rarest shingles, as key.
+    """``docs`` with a row for each of its rarest shingles, as key, and its place among all of them, rarest first.
 
     Two sets of similarity 0.75 share at least one of the rarest quarter (and
     one more) of either, whatever fixed order ranks the shingles.  Here those
@@ -236,4 +246,4 @@ def _rare_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
         return pa.array(found, pa.list_(pa.int64()))
 
     rows = chosen.select("doc", "n", "component", "bits", F.arrow_udf(rarest, "array<long>")("shingles").alias("keys"))
-    return stored(rows.select("doc", "n", "component", "bits", F.explode("keys").alias("key")), "rare-shingles")
+    return stored(rows.select("doc", "n", "component", "bits", F.posexplode("keys").alias("place", "key")), "rare-shingles")
