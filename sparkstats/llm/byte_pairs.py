@@ -220,7 +220,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(1), 2 << 20):
+            for a, b in slices(batch.column(1), 1 << 19):
                 ids, at = encoder(ranks_path).encode(batch.column(1)[a:b])
                 lists = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists], ["doc_id", "ids"])
