@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,8 @@ def curve_areas(df: DataFrame, label: Column, score: Column) -> DataFrame:
         F.sum(pr_term).alias("pr_area"))
 
 
-def regression_errors(df: DataFrame, y: Column, pred: Column) -> DataFrame:
-    """Mean squared error and the mean of |y - pred| / (1 + pred)."""
-    return df.agg(F.avg((y - pred) * (y - pred)).alias("mse"),
-                  F.avg(F.abs(y - pred) / (1 + pred)).alias("mean_relative_error"))
+def regression_errors(df: DataFrame, y: Column, pred: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Row count, mean squared and absolute error and the mean of |y - pred| / (1 + pred), for each group."""
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((y - pred) * (y - pred)).alias("mse"), F.avg(F.abs(y - pred)).alias("mae"),
+        F.avg(F.abs(y - pred) / (1 + pred)).alias("mean_relative_error"))

@@ -15,6 +15,7 @@ from sparkstats.functions.text import space_tokens, space_words, word_tokens
 from sparkstats.operators import metrics, sampling, text
 from sparkstats.session import run_dir
 from sparkstats.sources import tables
+from sparkstats.sources.catalog import snapshot
 
 TRAIN_BEFORE = "2016-01-01"
 
@@ -361,3 +362,23 @@ def article_lda_topics(spark: SparkSession, data_dir: str, k: int = 10, max_iter
     mix = mix.select(F.lit("article_topic").alias("section"), F.col("topic").cast("int"), F.lit(None).cast("int").alias("rank"),
                      F.col("article_id").cast("string").alias("term"), F.col("w").alias("weight"))
     return head.unionByName(mix)
+
+
+def article_sparse_scores(spark: SparkSession, data_dir: str, drop_top: int = 30) -> DataFrame:
+    """2016 articles classified by saved term weights: the sum of weight times relative frequency above 0 is class 1.
+
+    A term's weight is its mean relative frequency over the 2015 articles of
+    class 1 less that over class 0; the ``drop_top`` commonest have none.
+    """
+    train, test = _labelled(spark, data_dir)
+    shares = lambda df: text.relative_frequencies(text.token_rows(df, "article_id", word_tokens(F.col("body"))), "article_id", "token")
+    sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    signed = F.when(F.col("label") == 1, F.col("relative") / F.lit(sizes.get(1))).otherwise(-F.col("relative") / F.lit(sizes.get(0)))
+    terms = shares(train).join(train.select("article_id", "label"), "article_id").groupBy("token").agg(
+        F.sum("count").alias("n"), F.sum(signed).alias("weight"))
+    terms = snapshot(terms, run_dir(spark, "article_terms"))
+    top = terms.orderBy(F.desc("n"), "token").limit(drop_top)
+    weights = snapshot(terms.join(top, "token", "left_anti").select("token", "weight"), run_dir(spark, "article_weights"))
+    scored = text.sparse_classify(shares(test), weights, "article_id", "token", "relative")
+    return test.select("article_id", "label").join(scored, "article_id", "left").select(
+        "article_id", "label", F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("predicted", F.lit(0)).alias("predicted"))

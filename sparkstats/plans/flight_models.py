@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions.keys import flight_row_key, key_hash
-from sparkstats.operators import glm, linalg
-from sparkstats.plans.flights import flights
+from sparkstats.operators import cleaning, glm, linalg, metrics
+from sparkstats.plans.flights import DESIGN_COLUMNS, delay_design, flights
 from sparkstats.session import run_dir
+from sparkstats.sources.catalog import snapshot
+from sparkstats.sources.text_formats import read_sparse_lines
 
 DELAY_TERMS = ["intercept", "depdelay", "taxiout", "distance"]
 
@@ -318,15 +320,19 @@ def airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Extra candidate terms for model selection come from the same aggregate.
     """
+    return _counted_months(spark, data_dir).drop("n_flights")
+
+
+def _counted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     df = flights(spark, data_dir)
     g = df.groupBy("origin", "year", "month").agg(
-        F.count_if(F.col("cancelled") == 1).cast("double").alias("y"), F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("cancelled") == 1).cast("double").alias("y"), F.count(F.lit(1)).alias("n_flights"),
         F.avg("distance").alias("_dist"), F.avg(F.when(F.col("dayofweek") >= 6, 1.0).otherwise(0.0)).alias("weekend_share"))
     return g.select("origin", "year", "month", "y", F.lit(1.0).alias("intercept"),
-                    F.log(F.col("_n").cast("double")).alias("log_flights"),
+                    F.log(F.col("n_flights").cast("double")).alias("log_flights"),
                     F.col("month").isin(12, 1, 2).cast("double").alias("winter"),
                     F.col("month").isin(6, 7, 8).cast("double").alias("summer"),
-                    F.log(F.coalesce(F.col("_dist"), F.lit(1.0)) + 1.0).alias("log_distance"), "weekend_share")
+                    F.log(F.coalesce(F.col("_dist"), F.lit(1.0)) + 1.0).alias("log_distance"), "weekend_share", "n_flights")
 
 
 def _coef_rows(fit, terms, n_groups):
@@ -493,3 +499,68 @@ def delay_random_forest(spark: SparkSession, data_dir: str, trees: int = 100, ma
             ("n_trees", float(trees)), ("n_test", float(n_test))]
     rows += [(f"importance_{name}", float(v)) for name, v in zip(TREE_FEATURES, importances)]
     return spark.createDataFrame(rows, "measure string, value double")
+
+
+# ---- saved models and designs ------------------------------------------------------------------
+
+def _converged(fit: glm.Fit, what: str) -> glm.Fit:
+    if not fit.converged:
+        raise ValueError(f"{what}: no unique finite maximum ({fit.status})")
+    return fit
+
+
+def delay_model_scoring(spark: SparkSession, data_dir: str, test_year: int = 2007) -> DataFrame:
+    """Errors by month of the arrival-delay regression in ``test_year``, fitted on the years before.
+
+    The coefficients are saved and read back before they score, and the scored flights are kept as a table.
+    """
+    d = _delay_design(spark, data_dir, ["year", "month"])
+    xtx, xty, _, _ = linalg.gram(d.where(F.col("year") < test_year), DELAY_TERMS)
+    fitted = [(t, float(b)) for t, b in zip(DELAY_TERMS, linalg.solve_spd(xtx, xty))]
+    saved = snapshot(spark.createDataFrame(fitted, "term string, estimate double"), run_dir(spark, "delay_model"))
+    model = {r["term"]: r["estimate"] for r in saved.collect()}
+    scored = snapshot(cleaning.linear_score(d.where(F.col("year") == test_year), list(model), list(model.values())),
+                      run_dir(spark, "delay_scores"))
+    return metrics.regression_errors(scored, F.col("y"), F.col("score"), ["month"]).select("month", "n", "mse", "mae")
+
+
+def cancellation_forecast(spark: SparkSession, data_dir: str, test_year: int = 2007) -> DataFrame:
+    """Expected cancellations per airport and month of ``test_year``, from a Poisson fit on the years before."""
+    obs = snapshot(_counted_months(spark, data_dir), run_dir(spark, "airport_months"))
+    fit = _converged(glm.fit_glm(obs.where(F.col("year") < test_year), CANCEL_TERMS, "y", "poisson")[None], "cancellation_forecast")
+    scored = cleaning.linear_score(obs.where(F.col("year") == test_year), CANCEL_TERMS, fit.beta, link="exp", name="expected")
+    error = metrics.regression_errors(scored, F.col("y"), F.col("expected")).first()["mean_relative_error"]
+    print(f"cancellation_forecast: mean relative error {error}")
+    return scored.select("origin", "month", "n_flights", F.col("y").cast("bigint").alias("n_cancelled"), "expected",
+                         (F.abs(F.col("y") - F.col("expected")) / (1 + F.col("expected"))).alias("relative_error"))
+
+
+def delay_logistic_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wald test of every coefficient of the full-data logistic regression of late arrival."""
+    d = _logit_design(spark, data_dir).cache()
+    fit = _converged(glm.fit_glm(d, LOGIT_TERMS, "y", "binomial")[None], "delay_logistic_pvalues")
+    d.unpersist()
+    rows = [(*row[:4], row[4] if row[4] >= 1e-9 else 0.0) for row in _coef_rows(fit, LOGIT_TERMS, fit.n)]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
+
+
+def delay_design_refit(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
+    """Ridge-penalized logistic model of late arrival, fitted on the sparse lines that ``delay_design`` saves.
+
+    Counts of rows, labels and features are compared with the design before the fit.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.stat import Summarizer
+
+    path = run_dir(spark, "delay_design")
+    design = delay_design(spark, data_dir, path)
+    lines = read_sparse_lines(spark, path, len(DESIGN_COLUMNS)).cache()
+    read = lines.agg(F.count(F.lit(1)), F.sum("label"), Summarizer.numNonZeros(F.col("features"))).first()
+    written = design.agg(F.count(F.lit(1)), F.sum("y"), F.array(*[F.count_if(F.col(c) != 0) for c in DESIGN_COLUMNS])).first()
+    if (read[0], read[1], list(read[2])) != (written[0], written[1], written[2]):
+        raise ValueError("the saved design differs from the flights it was made of")
+    # Standardization makes the penalty weigh each coefficient by its feature's deviation.
+    fit = LogisticRegression(regParam=penalty, elasticNetParam=0.0, standardization=True, tol=1e-12, maxIter=1000).fit(lines)
+    lines.unpersist()
+    rows = [(i, t, float(b)) for i, (t, b) in enumerate(zip(["intercept", *DESIGN_COLUMNS], [fit.intercept, *fit.coefficients]))]
+    return spark.createDataFrame(rows, "index int, term string, estimate double")

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions.keys import flight_row_key, key_hash, key_uniform
-from sparkstats.operators import features, metrics, relational, sampling, stats
+from sparkstats.operators import cleaning, features, linalg, metrics, relational, sampling, stats
 from sparkstats.session import run_dir
 from sparkstats.sources import tables
+from sparkstats.sources.catalog import snapshot
 from sparkstats.sources.text_formats import write_sparse_lines
 
 # The six delay-and-time columns of the correlation and vector-summary jobs.
@@ -200,14 +201,14 @@ def indexed_flights(spark: SparkSession, data_dir: str, keep_unseen: bool = Fals
 DESIGN_COLUMNS = (["carrierdelay"] + [f"dow_{d}" for d in range(1, 8)] + [f"m_{m}" for m in range(1, 13)])
 
 
-def delay_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_design(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Delay flag, carrier-delay minutes and weekday and month dummies, saved as sparse label-index lines."""
     df = flights(spark, data_dir).filter(F.col("arrdelay").isNotNull())
     cols = [(F.col("arrdelay") > 0).cast("int").alias("y"), F.coalesce(F.col("carrierdelay"), F.lit(0.0)).alias("carrierdelay")]
     cols += [(F.col("dayofweek") == d).cast("int").alias(f"dow_{d}") for d in range(1, 8)]
     cols += [(F.col("month") == m).cast("int").alias(f"m_{m}") for m in range(1, 13)]
     out = df.select(*cols)
-    write_sparse_lines(out, "y", DESIGN_COLUMNS, run_dir(spark, "delay_design"))
+    write_sparse_lines(out, "y", DESIGN_COLUMNS, path or run_dir(spark, "delay_design"))
     return out
 
 
@@ -397,3 +398,57 @@ def delay_density_2d(spark: SparkSession, data_dir: str, points: int = 40) -> Da
     long = sums.selectExpr("ix", "x", f"stack({points}, {stack}) as (iy, y, s)")
     return long.select(F.col("ix").cast("int"), F.col("iy").cast("int"), "x", F.col("y").cast("double"),
                        (F.col("s") / F.lit(n * ha * hb)).alias("density"))
+
+
+# ---- cleaning and airports ----------------------------------------------------------------------
+
+CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "nas", "D": "security"}
+DELAY_MINUTES = ["carrierdelay", "weatherdelay", "nasdelay", "securitydelay", "lateaircraftdelay"]
+
+
+def flights_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with usable tail number, named cancellation reason and complete delay minutes, saved as a table.
+
+    The number of values that each rule changed is counted while the table is written.
+    """
+    df = flights(spark, data_dir)
+    tail = F.trim("tailnum")
+    junk = tail.isNull() | tail.rlike("\\A0*\\z") | (F.length(tail) > 6)
+    rules = {"tailnum": F.when(junk, "unknown").otherwise(tail)}
+    for c in DELAY_MINUTES:
+        missing = F.col(c).isNull() & F.col("arrdelay").isNotNull()
+        rules[c] = F.when(missing | (F.col(c) < 0), F.lit(0.0)).otherwise(F.col(c))
+    changed = Observation("flights_clean")
+    df = df.observe(changed, *[F.count_if(~rule.eqNullSafe(F.col(c))).alias(c) for c, rule in rules.items()],
+                    F.count_if(F.col("cancelled") == 1).alias("cancellation_reason"))
+    df = cleaning.recode(df.withColumns(rules), "cancellationcode", CANCELLATION_REASONS)
+    reason = F.when(F.col("cancelled") == 1, F.coalesce("cancellationcode", F.lit("unknown")))
+    table = snapshot(df.withColumn("cancellationcode", reason).withColumnRenamed("cancellationcode", "cancellation_reason"),
+                                    run_dir(spark, "flights_clean"))
+    print(f"flights_clean: values changed {changed.get}")
+    return table
+
+
+def airport_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights between every two airports in both directions, as one sparse row per airport.
+
+    The route matrix plus its transpose is saved as (i, j, v) entries first.
+    """
+    routes = flights(spark, data_dir).where("origin is not null and dest is not null").groupBy(
+        F.col("origin").alias("i"), F.col("dest").alias("j")).agg(F.count(F.lit(1)).alias("v"))
+    both = snapshot(linalg.matrix_add(routes, linalg.matrix_transpose(routes)), run_dir(spark, "airport_traffic"))
+    if not cleaning.set_difference(both, linalg.matrix_transpose(both)).isEmpty():
+        raise ValueError("the traffic matrix is not symmetric")
+    rows = both.groupBy(F.col("i").alias("airport")).agg(F.sort_array(F.collect_list(F.struct("j", "v"))).alias("cells"), F.sum("v").alias("total"))
+    return rows.select("airport", F.col("cells.j").alias("partners"), F.col("cells.v").alias("n_flights"), "total")
+
+
+def airport_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour with the most scheduled departures and arrivals of each airport, ties to the earliest."""
+    ends = F.array(F.struct(F.col("origin").alias("airport"), F.col("crsdeptime").alias("at")),
+                   F.struct(F.col("dest").alias("airport"), F.col("crsarrtime").alias("at")))
+    moves = flights(spark, data_dir).select(F.explode(ends).alias("m")).select("m.*").where("airport is not null and at between 0 and 2400")
+    hours = moves.groupBy("airport", (F.floor(F.col("at") / 100) % 24).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", (-F.col("hour")).alias("earlier"), "hour"))
+    return hours.groupBy("airport").agg(best.alias("b"), F.sum("n").alias("n_total")).select(
+        "airport", F.col("b.hour").alias("busiest_hour"), F.col("b.n").alias("n_busiest"), "n_total")

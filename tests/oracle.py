@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -41,8 +42,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
