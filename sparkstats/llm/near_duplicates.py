@@ -152,28 +152,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without doc_id link with nothing and are kept.
 
     Equal sets are first reduced to one representative.  The documents of
-    every half key are then compared with two of them picked by hash, other
-    ones for each key, which joins large groups without comparing all pairs.  Table keys are formed only where half
-    keys still hold several components.  Documents of tables that mix
-    components are compared across these wherever they share a rare shingle.
+    every left half key are then compared with one of them picked by hash,
+    another one for each key, which joins large groups without comparing all
+    pairs.  The same follows at the right half keys for documents that are
+    still in different groups.
+    Table keys are formed only where half keys still hold several components.
+    Documents of tables that mix components are compared across these
+    wherever they share a rare shingle.
     """
     all_rows = stored(sketches(docs), "sketches")
     equal = stored(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("same", "also", "n_shingles")
                    .agg(F.min("doc_id").alias("doc"), F.first("halves").alias("halves"), F.first("bits").alias("bits")), "distinct-sets")
     halves = equal.select("doc", F.col("n_shingles").alias("n"), F.posexplode("halves").alias("place", "half"))
     chance = F.xxhash64("half", "doc")
-    several = stored(halves.groupBy("half").agg(F.min_by("doc", chance).alias("one"), F.max_by("doc", chance).alias("two"), F.count("*").alias("docs"))
+    several = stored(halves.groupBy("half").agg(F.min_by("doc", chance).alias("other"), F.count("*").alias("docs"))
                      .where("docs > 1").drop("docs"), "shared-halves")
     shared = stored(halves.join(several, "half").withColumn("right", F.col("place") >= HALVES), "shared-halves")
     ids = (shared.groupBy(F.col("doc").alias("doc_id")).agg((F.min("right") != F.max("right")).alias("both"))
            .where("both").select("doc_id"))
     sets = stored(_sets_of(docs, ids), "shingles")
 
-    met = stored(shared.select("doc", F.explode(F.array("one", "two")).alias("other")).where("doc != other")
-                 .select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b")).distinct(), "pairs")
     size_a, size_b = (equal.select(F.col("doc").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    stars = stored(met.join(size_a, "a").join(size_b, "b").where(_sized("n_a", "n_b") & _alike("bits_a", "bits_b")).select("a", "b"), "pairs")
-    links = stored(_confirm(stars, sets), "links")
+
+    def compared(partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+        met = stored(partners.where("doc != other").select(F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b")).distinct(), "pairs")
+        tried = stored(met.join(size_a, "a").join(size_b, "b").where(_sized("n_a", "n_b") & _alike("bits_a", "bits_b")).select("a", "b"), "pairs")
+        return tried, stored(_confirm(tried, sets), "links")
+
+    left_tried, left_links = compared(shared.where("not right"))
+    groups = connected_components(left_links)
+    of_doc, of_other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in ("doc", "other"))
+    apart = F.coalesce("component_doc", "doc") != F.coalesce("component_other", "other")
+    right_tried, right_links = compared(shared.where("right").join(of_doc, "doc", "left").join(of_other, "other", "left").where(apart))
+    stars, links = left_tried.union(right_tried), left_links.union(right_links)
     groups = connected_components(links).withColumnRenamed("node", "doc")
     open_docs = _mixed(_table_keys(shared, groups)).select("doc", "n", "component").distinct()
     rare = _rare_shingles(sets, stored(open_docs.join(equal.select("doc", "bits"), "doc"), "open-documents"))
