@@ -3,7 +3,8 @@
 Credential formats are regular expressions.  Other candidates are runs of 20
 or more token characters that mix letters and digits; the Shannon entropy of
 a window sliding over each candidate decides, with one limit for each
-character class.
+character class.  A smaller alphabet repeats characters sooner, so its limit
+is lower.
 """
 
 from __future__ import annotations
@@ -18,8 +19,14 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 FORMATS = (("assign", ASSIGN, 6), ("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24))
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: character class, its pattern, and the entropy in bits from which a window counts as random
-CLASSES = (("hex", "^[0-9a-fA-F]+$", 3.0), ("token", "^[A-Za-z0-9+/_=-]+$", 3.8))
+#: an unbroken key inside a candidate such as id=KEY or path/KEY
+RUN = "[A-Za-z0-9]{20,}"
+#: Character class, its pattern, and the entropy in bits from which a window counts as random: the 1% quantile of
+#: random strings of 20 characters of the class, rounded down; with separators more, as paths and titles of plain
+#: words reach 3.7.  The first class that fits holds.
+CLASSES = (("hex", "^[0-9a-fA-F]+$", 2.9), ("base32", "^([A-Z2-7]+|[a-z2-7]+)=*$", 3.34),
+           ("single case", "^([A-Z0-9]+|[a-z0-9]+)$", 3.4), ("mixed case", "^[A-Za-z0-9]+$", 3.64),
+           ("separated", "^[A-Za-z0-9+/_=-]+$", 3.8))
 #: well-known harmless values: placeholders, documentation samples, UUIDs, paths and slugs of plain words
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|x{6}|0{8}|12345678|abcdefgh"
            r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^([a-z]+|[0-9]+)([-_/=+]+([a-z]+|[0-9]+))*[-_/=+]*$")
@@ -95,10 +102,16 @@ def format_spans(text: Column) -> Column:
 
 def entropy_spans(text: Column, known: Column) -> Column:
     """Candidates of high entropy that the allow-list does not name and no known span overlaps."""
+    mixed = lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]")
+
+    def dense(s: Column) -> Column:
+        limit = F.coalesce(*[F.when(s.rlike(pattern), least) for _, pattern, least in CLASSES])
+        return F.when(mixed(s), window_entropy(s) >= limit).otherwise(False)
+
     def random(x: Column) -> Column:
         s = x["found"]
-        limit = F.when(s.rlike(CLASSES[0][1]), CLASSES[0][2]).otherwise(CLASSES[1][2])
-        return F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(ALLOWED), window_entropy(s) >= limit).otherwise(False)
+        parts = F.array_distinct(F.concat(F.array(s), F.regexp_extract_all(s, F.lit(RUN), F.lit(0))))
+        return F.when(mixed(s) & ~s.rlike(ALLOWED), F.exists(parts, dense)).otherwise(False)
 
     free = lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
     found = F.filter(F.filter(pattern_spans(text, CANDIDATE), free), random)
