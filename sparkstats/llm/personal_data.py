@@ -18,8 +18,14 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: kinds that need a checksum or a word nearby: pattern, score alone, and words that speak for it
+#: kinds that need a checksum or a word nearby: pattern, and words that speak for it
 ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.ASCII)
+#: characters of an account number by country
+ACCOUNT_LENGTHS = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 SOCIAL = re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b", re.ASCII)
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![\w-])", re.ASCII)
 CONTEXT = {
@@ -46,6 +52,29 @@ def mod97(account: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number at ``start`` ends, as the pattern also takes in capital words and numbers after it.
+
+    The country's length comes first.  Otherwise the whole match counts, and
+    for countries without a known length any word end, the longest first.
+    """
+    ends = [end, *(k for k in range(end - 1, start, -1) if text[k] == " ")]
+    size = ACCOUNT_LENGTHS.get(text[start:start + 2])
+    if size:
+        ends = [e for e in ends if len(text[start:e].replace(" ", "")) == size] + [end]
+    return next((e for e in ends if mod97(text[start:e])), None)
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every account number; the search goes on right after it, or inside a match that holds none."""
+    m = ACCOUNT.search(text)
+    while m:
+        end = _account_end(text, *m.span())
+        if end:
+            yield m.start(), end
+        m = ACCOUNT.search(text, end or m.start() + 1)
+
+
 def _known(text: str) -> Iterator[tuple]:
     if "@" in text:
         yield from ((m.start(), 0, m.end(), "email", 1.0) for m in EMAIL.finditer(text))
@@ -56,14 +85,13 @@ def _known(text: str) -> Iterator[tuple]:
 
 
 def _scored(text: str) -> Iterator[tuple]:
-    for rank, kind, pattern, alone, check in ((4, "iban", ACCOUNT, 0.2, mod97), (5, "ssn", SOCIAL, 0.3, None), (6, "local_phone", LOCAL_PHONE, 0.3, None)):
-        for m in pattern.finditer(text):
-            near = text[max(0, m.start() - CONTEXT_CHARACTERS):m.start()] + " " + text[m.end():m.end() + CONTEXT_CHARACTERS]
-            if check and not check(m[0]):
-                continue
-            score = alone + 0.4 * bool(check) + 0.3 * bool(CONTEXT[kind].search(near))
+    places = lambda pattern: (m.span() for m in pattern.finditer(text))
+    for rank, kind, spans, alone in ((4, "iban", _accounts(text), 0.6), (5, "ssn", places(SOCIAL), 0.3), (6, "local_phone", places(LOCAL_PHONE), 0.3)):
+        for start, end in spans:
+            near = text[max(0, start - CONTEXT_CHARACTERS):start] + " " + text[end:end + CONTEXT_CHARACTERS]
+            score = alone + 0.3 * bool(CONTEXT[kind].search(near))
             if score >= LEAST_SCORE:
-                yield m.start(), rank, m.end(), kind, score
+                yield start, rank, end, kind, score
 
 
 def spans_of(text: str) -> list[tuple]:
