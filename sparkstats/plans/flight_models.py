@@ -175,44 +175,42 @@ def delay_dlsa(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
                                  "term string, estimate double, std_error double")
 
 
-def _sgd_pass(w0: np.ndarray, lr: float):
-    """One averaged-SGD pass over a block's rows in hash order, starting from w0."""
-
-    def local_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order")
-        x = pdf[LOGIT_TERMS].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        wk, avg = w0.copy(), np.zeros_like(w0)
-        for i in range(len(y)):
-            z = float(x[i] @ wk)
-            p = 1.0 / (1.0 + math.exp(-z)) if z > -500 else 0.0
-            wk -= lr * (p - y[i]) * x[i]
-            avg += (wk - avg) / (i + 1)
-        return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [len(y)],
-                             **{f"w{j}": [avg[j]] for j in range(len(w0))}})
-
-    return local_pass
-
-
-def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, blocks: int | None = None,
-                       learning_rate: float = 0.05, state_path: str | None = None) -> DataFrame:
+def _sgd_step(batch: DataFrame, w: np.ndarray) -> np.ndarray | None:
+    """The mini-batch gradient of the log loss at ``w``, scaled by the curvature of the same rows; None without rows."""
+    p = len(w)
+    z = sum((F.col(c) * float(v) for c, v in zip(LOGIT_TERMS, w)), F.lit(0.0))
+    d = batch.select(*LOGIT_TERMS, "y", (1.0 / (1.0 + F.exp(-z))).alias("p"))
+    aggs = [F.avg((F.col("p") - F.col("y")) * F.col(c)).alias(f"g{i}") for i, c in enumerate(LOGIT_TERMS)]
+    aggs += [F.avg(F.col("p") * (1.0 - F.col("p")) * F.col(LOGIT_TERMS[i]) * F.col(LOGIT_TERMS[j])).alias(f"h{i}_{j}")
+             for i in range(p) for j in range(i, p)]
+    row = d.agg(*aggs).first()
+    if row["g0"] is None:
+        return None
+    h = np.array([[row[f"h{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
+    return np.linalg.solve(h + 1e-3 * np.eye(p), np.array([row[f"g{i}"] for i in range(p)]))
+
+
+def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, batches: int = 10,
+                       learning_rate: float = 1.0, state_path: str | None = None) -> DataFrame:
     """Averaged stochastic gradient descent on log loss, resumable from saved weights.
 
-    Each epoch, every hash block runs one local SGD pass in a pandas function
-    starting from the current weights; the block weights are averaged on the
-    driver (a vector of p numbers) and saved, so a rerun with the same
-    ``state_path`` resumes after the last finished epoch.  Features are
-    standardized with statistics from one aggregate pass.
+    The rows fall into a fixed number of mini-batches by key hash, whatever
+    the table's size.  Each step is one aggregate over a mini-batch; scaling
+    the gradient by the curvature brings few steps as far as one step per row
+    would.  Steps are at most 2 long, so that mini-batches of a few rows stay
+    in bounds.  The mean of an epoch's weights is saved and starts the next
+    one, so a rerun with the same ``state_path`` resumes after the last
+    finished epoch.  Features are standardized with statistics from one
+    aggregate pass.
     """
     d = _logit_design(spark, data_dir, with_key=True)
-    n = d.count()
-    nb = blocks or max(1, min(64, math.ceil(n / 200_000)))
     feats = LOGIT_TERMS[1:]
     st = d.agg(*[F.avg(c).alias(f"m_{c}") for c in feats], *[F.stddev_samp(c).alias(f"s_{c}") for c in feats]).first()
+    # Sorted by mini-batch, the cached table lets a step skip the other mini-batches' rows.
     scaled = d.select(F.lit(1.0).alias("intercept"),
                       *[((F.col(c) - st[f"m_{c}"]) / (st[f"s_{c}"] or 1.0)).alias(c) for c in feats], "y",
-                      F.pmod(key_hash(42, F.col("row_key")), F.lit(nb)).cast("int").alias("block"),
-                      key_hash(5, F.col("row_key")).alias("_order")).cache()
+                      F.pmod(key_hash(42, F.col("row_key")), F.lit(batches)).cast("int").alias("batch")) \
+        .sortWithinPartitions("batch").cache()
     path = state_path or run_dir(spark, "sgd_logistic")
     w = np.zeros(len(LOGIT_TERMS))
     start_epoch = 1
@@ -223,14 +221,14 @@ def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, bloc
         pass
     history = []
     for epoch in range(start_epoch, epochs + 1):
-        w0 = w.copy()
-        lr = learning_rate / math.sqrt(epoch)
-
-        local_pass = _sgd_pass(w0, lr)
-        schema = "block int, n long, " + ", ".join(f"w{j} double" for j in range(len(w)))
-        res = scaled.groupBy("block").applyInPandas(local_pass, schema).collect()
-        total = sum(r["n"] for r in res)
-        w = np.array([sum(r[f"w{j}"] * r["n"] for r in res) / total for j in range(len(w))])
+        at, passed = w.copy(), []
+        for k in range(batches):
+            step = _sgd_step(scaled.where(F.col("batch") == k), at)
+            if step is not None:
+                step *= learning_rate / math.sqrt(epoch)
+                at = at - step * min(1.0, 2.0 / max(float(np.linalg.norm(step)), 1e-12))
+                passed.append(at)
+        w = np.mean(passed, axis=0)
         z = sum((F.col(c) * float(w[j]) for j, c in enumerate(LOGIT_TERMS)), F.lit(0.0))
         loss = scaled.agg(F.avg(F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - F.col("y") * z)).first()[0]
         history.append((epoch, w.copy(), float(loss)))

@@ -77,6 +77,30 @@ def test_sgd_resumes_to_the_same_weights(spark):
     assert losses[-1] < math.log(2)
 
 
+def test_sgd_weights_do_not_depend_on_the_row_count(spark):
+    twice = tempfile.mkdtemp(prefix="sgd-twice-")
+    flights = spark.read.parquet(f"{data_dir(SF)}/flights.parquet")
+    flights.unionByName(flights).write.parquet(f"{twice}/flights.parquet")
+    once, double = ({(r["epoch"], r["term"]): r["weight"] for r in flight_models.sgd_logistic_delay(spark, folder, epochs=2).collect()}
+                    for folder in (data_dir(SF), twice))
+    assert double == pytest.approx(once, rel=1e-3, abs=1e-4)
+
+
+def test_sgd_comes_close_to_the_least_loss(spark):
+    last = {r["term"]: r["weight"] for r in flight_models.sgd_logistic_delay(spark, data_dir(SF)).where("epoch = 5").collect()}
+    rows = duck("SELECT depdelay, taxiout, distance / 1000.0 AS distance_k, arrdelay > 0 AS y FROM flights "
+                "WHERE arrdelay IS NOT NULL AND depdelay IS NOT NULL AND taxiout IS NOT NULL AND distance IS NOT NULL", data_dir(SF)).astype(float)
+    terms = ["depdelay", "taxiout", "distance_k"]
+    exact = {r["term"]: r["estimate"] for r in flight_models.delay_logistic(spark, data_dir(SF)).collect()}
+
+    def loss(z):
+        return (z.clip(lower=0) + (-z.abs()).map(math.exp).map(math.log1p) - rows["y"] * z).mean()
+
+    scaled = (rows[terms] - rows[terms].mean()) / rows[terms].std()
+    least = loss(exact["intercept"] + sum(rows[t] * exact[t] for t in terms))
+    assert loss(last["intercept"] + sum(scaled[t] * last[t] for t in terms)) < least + 2e-4
+
+
 def test_stepwise_aic_falls(spark):
     steps = flight_models.stepwise_poisson(spark, data_dir(SF)).orderBy("step").collect()
     aics = [r["aic"] for r in steps]
