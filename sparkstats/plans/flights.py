@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions.keys import flight_row_key, key_hash, key_uniform
@@ -409,7 +409,7 @@ DELAY_MINUTES = ["carrierdelay", "weatherdelay", "nasdelay", "securitydelay", "l
 def flights_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with usable tail number, named cancellation reason and complete delay minutes, saved as a table.
 
-    The number of values that each rule changed is counted while the table is written.
+    The number of values that each rule changes is printed.
     """
     df = flights(spark, data_dir)
     tail = F.trim("tailnum")
@@ -418,14 +418,13 @@ def flights_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in DELAY_MINUTES:
         missing = F.col(c).isNull() & F.col("arrdelay").isNotNull()
         rules[c] = F.when(missing | (F.col(c) < 0), F.lit(0.0)).otherwise(F.col(c))
-    changed = Observation("flights_clean")
-    df = df.observe(changed, *[F.count_if(~rule.eqNullSafe(F.col(c))).alias(c) for c, rule in rules.items()],
-                    F.count_if(F.col("cancelled") == 1).alias("cancellation_reason"))
+    changed = df.agg(*[F.count_if(~rule.eqNullSafe(F.col(c))).alias(c) for c, rule in rules.items()],
+                     F.count_if(F.col("cancelled") == 1).alias("cancellation_reason")).first().asDict()
     df = cleaning.recode(df.withColumns(rules), "cancellationcode", CANCELLATION_REASONS)
     reason = F.when(F.col("cancelled") == 1, F.coalesce("cancellationcode", F.lit("unknown")))
     table = snapshot(df.withColumn("cancellationcode", reason).withColumnRenamed("cancellationcode", "cancellation_reason"),
                                     run_dir(spark, "flights_clean"))
-    print(f"flights_clean: values changed {changed.get}")
+    print(f"flights_clean: values changed {changed}")
     return table
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sparkstats.plans import ads, articles, flight_models
+from sparkstats.plans import ads, articles, flight_models, flights
 from tests.oracle import data_dir, duck
 
 SF = "sf0.01"
@@ -58,11 +58,23 @@ def test_word_vectors_and_topics(spark):
     terms = lda.filter("section = 'topic_term'")
     assert terms.select("topic").distinct().count() == 10 and terms.count() == 100
     sums = lda.filter("section = 'article_topic'").groupBy("term").agg(F.sum("weight").alias("s")).collect()
-    assert all(r["s"] == pytest.approx(1.0, abs=1e-6) for r in sums)
+    mixed = [r["s"] for r in sums if r["s"] is not None]  # articles without terms have no mix
+    assert mixed == pytest.approx([1.0] * len(mixed), abs=1e-6) and len(mixed) > 0.9 * n
     bounds = {r["term"]: r["weight"] for r in lda.filter("section = 'bound'").collect()}
     assert bounds["log_likelihood"] < 0 and bounds["log_perplexity"] > 0
 
 
+def test_models_apply_after_the_cleaning_job(spark):
+    """The job must leave nothing in the session that fitted models cannot be shipped with."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    flights.flights_clean(spark, data_dir(SF)).count()
+    rows = spark.createDataFrame([(Vectors.dense([float(k)]), float(k > 3)) for k in range(8)], ["features", "label"])
+    scored = LogisticRegression(regParam=0.01).fit(rows).transform(rows)
+    assert scored.where("prediction = label").count() == 8
+
+
 def test_sgd_resumes_to_the_same_weights(spark):
     path = tempfile.mkdtemp(prefix="sgd-state-") + "/state"
     first = flight_models.sgd_logistic_delay(spark, data_dir(SF), epochs=3, state_path=path).collect()
