@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.llm import byte_pairs, embedding_groups as embeddings, markov, near_duplicates as near, packing
-from sparkstats.llm import personal_data, quality, secret_scan as secrets, toxicity
+from sparkstats.llm import personal_data, quality, repeated_passages, secret_scan as secrets, toxicity
 from sparkstats.llm.storage import stored
 from sparkstats.llm.vocabulary import vocabulary_path
 
@@ -93,3 +93,10 @@ def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors of one label whose cosine is 0.98 or more."""
     return embeddings.embedding_groups(_table(spark, sf_dir, "embeddings"))
+
+
+def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that documents of smaller id hold."""
+    kept = repeated_passages.remove_repeats(_table(spark, sf_dir, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return kept.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
