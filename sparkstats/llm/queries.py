@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.llm import byte_pairs, embedding_groups as embeddings, markov, near_duplicates as near, packing
-from sparkstats.llm import personal_data, quality, repeated_passages, secret_scan as secrets, toxicity
+from sparkstats.llm import personal_data, quality, repeated_passages, secret_scan as secrets, token_alignment, toxicity
 from sparkstats.llm.storage import stored
 from sparkstats.llm.vocabulary import vocabulary_path
 
@@ -100,3 +100,13 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeats(_table(spark, sf_dir, "documents"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return kept.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level vocabulary and a piece vocabulary cut every document, and how usual their links are."""
+    model = vocabulary_path("piece_bpe_32k.model")
+    aligned = token_alignment.align_texts(_table(spark, sf_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"), model)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    slim = aligned.select("doc_id", "chunk", "n_a", "n_b", "n_groups", digest, "links", "pairs", "times")
+    rated = token_alignment.rate_links(slim, len(token_alignment.piece_model(model)[1]))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,6 @@ is not told apart by then is a repeated passage.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.storage import stored
+from sparkstats.llm.storage import stored, stored_by
 from sparkstats.llm.words import mix, slices, text_bytes
-from sparkstats.session import run_dir
 
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 24
@@ -270,11 +268,7 @@ def _by_slice(docs: DataFrame) -> tuple[DataFrame, int, int]:
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE_BYTES))
     texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("slice"), F.monotonically_increasing_id().alias("row"),
                         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    name = f"texts_{uuid.uuid4().hex}"
-    texts.repartition(n, "slice").write.bucketBy(n, "slice").option("path", run_dir(spark, "texts")).saveAsTable(name)
-    found = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the files stay, and so does what has been read from the catalog
-    return found, n, size
+    return stored_by(texts.repartition(n, "slice"), "slice", n, "texts"), n, size
 
 
 def _in_single_windows(runs: DataFrame) -> DataFrame:

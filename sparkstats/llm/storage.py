@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from sparkstats.session import run_dir
@@ -16,3 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, n: int, name: str) -> DataFrame:
+    """Like ``stored``, in ``n`` buckets of ``key``: grouping or joining the copy by ``key`` does not move its rows.
+
+    Rows go into buckets as they lie in their tasks; repartition them by
+    ``key`` first where a task holds many keys.
+    """
+    spark, table = df.sparkSession, f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.bucketBy(n, key).option("path", run_dir(spark, name)).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the files stay, and so does what was read from the catalog
+    return found
