@@ -28,7 +28,9 @@ RUN_WINDOWS = PASSAGE_BYTES - ANCHOR_BYTES + 1
 #: does not occur in UTF-8
 END = 0xFF
 CACHED_BYTES = 1 << 15
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
+#: texts worked on at a time, for the size of index arrays
+PART_BYTES = 1 << 18
 BUCKET_BYTES = 48 << 20
 BLOCK_RUNS = 8_000
 _rng = np.random.default_rng(50)
@@ -162,7 +164,7 @@ def earliest_owners(anchor: np.ndarray, runs: pa.Array, owner: np.ndarray) -> np
 def _cut(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The byte strings at the given places."""
     offsets = np.concatenate(([0], np.cumsum(sizes)))
-    data = raw[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    data = raw[np.arange(offsets[-1], dtype=np.int32) + np.repeat((starts - offsets[:-1]).astype(np.int32), sizes)]
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
@@ -173,7 +175,7 @@ def _anchor_lists(n_buckets: int):
             of_row = batch.column("slice").to_numpy()
             for piece in np.unique(of_row):
                 texts = batch.column("text").filter(pa.array(of_row == piece))
-                runs = [(own + a, anchor) for a, b in slices(texts, 1 << 20) for own, _, _, anchor in [window_runs(texts[a:b])]]
+                runs = [(own + a, anchor) for a, b in slices(texts, PART_BYTES) for own, _, _, anchor in [window_runs(texts[a:b])]]
                 own, anchor = (np.concatenate(x) for x in zip(*runs))
                 bucket = (anchor % np.uint64(n_buckets)).astype(np.int64)
                 order = np.lexsort((own, anchor, bucket))
@@ -214,13 +216,13 @@ def _shared_runs(n_buckets: int):
         if len(texts) and len(known):
             texts = texts.combine_chunks()
             column = texts["text"].combine_chunks() if isinstance(texts["text"], pa.ChunkedArray) else texts["text"]
-            for a, b in slices(column, 1 << 20):
+            for a, b in slices(column, PART_BYTES):
                 own, start, windows, anchor = window_runs(column[a:b])
                 key = ((anchor % np.uint64(n_buckets)) << np.uint64(32)) | (anchor >> np.uint64(32))
                 kept = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
                 own, start, windows, anchor = own[kept], start[kept], windows[kept], anchor[kept]
                 raw, offsets = text_bytes(column[a:b])
-                rows = texts.slice(a, b - a).take(pa.array(own))
+                rows = texts.select(["slice", "row", "doc_id"]).slice(a, b - a).take(pa.array(own))
                 parts.append(pa.table([rows["slice"], rows["row"], rows["doc_id"], pa.array((start - offsets[own]).astype(np.int32)),
                                        pa.array(windows.astype(np.int32)), pa.array(anchor.view(np.int64)), _cut(raw, start, windows + PASSAGE_BYTES - 1)], schema=schema))
         return pa.concat_tables(parts)
@@ -241,7 +243,7 @@ def _without(texts: pa.Table, repeated: pa.Table) -> pa.Table:
     by_text = np.argsort(own, kind="stable")
     own, start, bits = own[by_text], start[by_text], bits[by_text]
     parts = []
-    for a, b in slices(column, 1 << 20):
+    for a, b in slices(column, PART_BYTES):
         raw, offsets = text_bytes(column[a:b])
         here = slice(*np.searchsorted(own, (a, b)))
         at = offsets[own[here] - a] + start[here]
