@@ -302,8 +302,8 @@ def remove_repeats(docs: DataFrame, most_runs: int = 4 * BLOCK_RUNS) -> DataFram
     listed = (texts.where("doc_id is not null").select("slice", "text").mapInArrow(_anchor_lists(n_buckets), "slice int, bucket int, anchors binary")
               .groupBy("bucket").applyInArrow(_met_again, "slice int, bucket int, anchors binary").where(F.octet_length("anchors") > 0))
     runs = stored(texts.where("doc_id is not null").groupBy("slice").cogroup(stored(listed, "anchors").groupBy("slice")).applyInArrow(
-        _shared_runs(n_buckets), "slice int, row long, doc_id long, start int, windows int, anchor long, run binary"), "runs")
-    distinct = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("owner")), "distinct-runs")
+        _shared_runs(n_buckets), "slice int, row long, doc_id long, start int, windows int, anchor long, run binary"), "runs", "zstd")
+    distinct = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("owner")), "distinct-runs", "zstd")
     common = stored(distinct.groupBy("anchor").count().where(F.col("count") > most_runs).select("anchor"), "common-anchors")
     n_blocks = max(1, distinct.count() // (4 * BLOCK_RUNS))
 
@@ -316,10 +316,10 @@ def remove_repeats(docs: DataFrame, most_runs: int = 4 * BLOCK_RUNS) -> DataFram
              .groupBy("block").applyInArrow(compare, columns))
     if not common.isEmpty():
         found = found.unionByName(_in_single_windows(distinct.join(common, "anchor")))
-    marks = [F.xxhash64(F.lit(k), "run").alias(f"mark_{k}") for k in (1, 2)]
-    found = stored(found.select(*marks, "owner", "earlier"), "compared-runs")
+    mark = F.xxhash64("run").alias("mark")
+    found = stored(found.select("anchor", mark, "owner", "earlier"), "compared-runs")
     every = F.expr("shiftleft(1L, windows) - 1")
-    repeated = (runs.select("slice", "row", "doc_id", "start", "windows", *marks).join(found, ["mark_1", "mark_2"])
+    repeated = (runs.select("slice", "row", "doc_id", "start", "windows", "anchor", mark).join(found, ["anchor", "mark"])
                 .select("slice", "row", "start", F.when(F.col("doc_id") > F.col("owner"), every).otherwise(F.col("earlier")).alias("bits")).where("bits != 0"))
     return texts.groupBy("slice").cogroup(stored(repeated, "repeated-windows").groupBy("slice")).applyInArrow(
         _without, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")

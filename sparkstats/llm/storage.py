@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from sparkstats.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     The copy outlives lost executors, cuts the lineage and has a known size,
     by which Spark chooses its joins.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,7 +27,7 @@ def stored_by(df: DataFrame, key: str, n: int, name: str) -> DataFrame:
     ``key`` first where a task holds many keys.
     """
     spark, table = df.sparkSession, f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    df.write.bucketBy(n, key).option("path", run_dir(spark, name)).saveAsTable(table)
+    df.write.bucketBy(n, key).option("compression", "zstd").option("path", run_dir(spark, name)).saveAsTable(table)
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # the files stay, and so does what was read from the catalog
     return found
