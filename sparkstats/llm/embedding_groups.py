@@ -48,7 +48,7 @@ def near_cells(vectors: np.ndarray, centres: np.ndarray, similarity: float) -> t
     """
     closeness = _unit(vectors) @ centres.T
     own = closeness.argmax(1)
-    between = np.linalg.norm(centres[own][:, None] - centres[None], axis=2) if len(centres) < 64 else np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T))
+    between = np.stack([np.linalg.norm(centres - c, axis=1) for c in centres])[own]
     reach = (2 - 2 * similarity) ** 0.5 + 1e-7
     return own, closeness.max(1, keepdims=True) - closeness <= reach * between + 1e-7
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,8 +17,9 @@ CONTEXT_CHARACTERS = 40
 LEAST_SCORE = 0.5
 
 #: kinds that count wherever their check holds
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: kinds that need a checksum or a word nearby: pattern, and words that speak for it
@@ -75,9 +79,21 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
         m = ACCOUNT.search(text, end or m.start() + 1)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every address: from each @ the name before it, back to the last address at most, and the host after it."""
+    last = 0
+    for m in MAIL_HOST.finditer(text):
+        start = m.start()
+        while start > last and text[start - 1] in MAILBOX_CHARACTERS:
+            start -= 1
+        if start < m.start():
+            yield start, m.end()
+            last = m.end()
+
+
 def _known(text: str) -> Iterator[tuple]:
     if "@" in text:
-        yield from ((m.start(), 0, m.end(), "email", 1.0) for m in EMAIL.finditer(text))
+        yield from ((start, 0, end, "email", 1.0) for start, end in _emails(text))
     if _DIGIT.search(text):
         yield from ((m.start(), 1, m.end(), "ip", 1.0) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")))
         yield from ((m.start(), 2, m.end(), "card", 1.0) for m in CARD.finditer(text) if 12 <= len(d := digits(m[0])) <= 19 and luhn(d))
@@ -98,7 +114,9 @@ def spans_of(text: str) -> list[tuple]:
     """(start, rank, end, kind, score) by start and rank; scored kinds only where no other span lies."""
     found = sorted(_known(text))
     if _DIGIT.search(text):
-        found += [x for x in _scored(text) if not any(a[0] < x[2] and x[0] < a[2] for a in found)]
+        starts, reach = [x[0] for x in found], [0, *accumulate((x[2] for x in found), max)]
+        # Of the spans that begin before x ends, none may reach beyond its start.
+        found += [x for x in _scored(text) if reach[bisect_left(starts, x[2])] <= x[0]]
     return sorted(found)
 
 

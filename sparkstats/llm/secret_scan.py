@@ -27,15 +27,36 @@ RUN = "[A-Za-z0-9]{20,}"
 CLASSES = (("hex", "^[0-9a-fA-F]+$", 2.9), ("base32", "^([A-Z2-7]+|[a-z2-7]+)=*$", 3.34),
            ("single case", "^([A-Z0-9]+|[a-z0-9]+)$", 3.4), ("mixed case", "^[A-Za-z0-9]+$", 3.64),
            ("separated", "^[A-Za-z0-9+/_=-]+$", 3.8))
-#: well-known harmless values: placeholders, documentation samples, UUIDs, paths and slugs of plain words
+#: well-known harmless values: placeholders, documentation samples and UUIDs
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|x{6}|0{8}|12345678|abcdefgh"
-           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^([a-z]+|[0-9]+)([-_/=+]+([a-z]+|[0-9]+))*[-_/=+]*$")
+           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+#: Parts of a long string that share 19 characters with the next one, so that every window lies in one of them.
+PARTS = r"(?=(.{1,219})).{1,200}"
+#: running totals are taken over lists of this length, then over the lists
+LIST = 256
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
+def _plain_words(s: Column) -> Column:
+    """Whether a candidate is a path or slug of plain words and numbers: no letter stands next to a digit."""
+    return s.rlike("^[A-Za-z0-9]") & ~s.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]")
+
+
+def totals_before(values: Column) -> Column:
+    """For each number of an array the sum of those before it."""
+    def running(numbers: Column, start: Column) -> Column:
+        first = F.struct(start.cast("long").alias("at"), F.array().cast("array<long>").alias("all"))
+        return F.aggregate(numbers, first, lambda a, n: F.struct((a["at"] + n).alias("at"), F.concat(a["all"], F.array(a["at"])).alias("all")), lambda a: a["all"])
+
+    lists = F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(LIST)), lambda k: F.slice(values, k, LIST))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda a, n: a + n)
+    long_one = _let(lists, lambda x: _let(running(F.transform(x, total), F.lit(0)), lambda at: F.flatten(F.transform(x, lambda own, k: running(own, F.get(at, k))))))
+    return F.when(F.size(values) <= LIST, running(values, F.lit(0))).otherwise(long_one)
+
+
 def pattern_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, found), in code points, end exclusive.
 
@@ -43,22 +64,25 @@ def pattern_spans(text: Column, pattern: str) -> Column:
     their lengths add up to the positions.
     """
     def places(found: Column, between: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("all"))
+        sizes = F.transform(found, lambda x, k: (F.length(F.get(between, k)) + F.length(x)).cast("long"))
 
-        def step(a: Column, i: Column) -> Column:
-            begin = a["at"] + F.length(F.get(between, i))
-            stop = begin + F.length(F.get(found, i))
-            span = F.struct(begin.alias("start"), stop.alias("end"), F.get(found, i).alias("found"))
-            return F.struct(stop.alias("at"), F.concat(a["all"], F.array(span)).alias("all"))
+        def span(x: Column, k: Column, before: Column) -> Column:
+            begin = (F.get(before, k) + F.length(F.get(between, k))).cast("int")
+            return F.struct(begin.alias("start"), (begin + F.length(x)).alias("end"), x.alias("found"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda a: a["all"])
+        return _let(totals_before(sizes), lambda before: F.transform(found, lambda x, k: span(x, k, before)))
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                 lambda found: _let(F.split(text, pattern, -1), lambda between: places(found, between)))
 
 
 def window_entropy(s: Column) -> Column:
-    """Highest Shannon entropy, in bits, of any window of 20 characters of ``s``.
+    """Highest Shannon entropy, in bits, of any window of 20 characters of ``s``."""
+    return F.array_max(F.transform(F.regexp_extract_all(s, F.lit(PARTS), F.lit(1)), _part_entropy))
+
+
+def _part_entropy(s: Column) -> Column:
+    """The same for a short string.
 
     Sliding by one character changes two counts, so the sum of n * log2(n)
     over the window's characters is updated by two terms and never redone.
@@ -111,10 +135,10 @@ def entropy_spans(text: Column, known: Column) -> Column:
     def random(x: Column) -> Column:
         s = x["found"]
         parts = F.array_distinct(F.concat(F.array(s), F.regexp_extract_all(s, F.lit(RUN), F.lit(0))))
-        return F.when(mixed(s) & ~s.rlike(ALLOWED), F.exists(parts, dense)).otherwise(False)
+        return F.when(mixed(s) & ~_plain_words(s) & ~s.rlike(ALLOWED), F.exists(parts, dense)).otherwise(False)
 
     free = lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    found = F.filter(F.filter(pattern_spans(text, CANDIDATE), free), random)
+    found = F.filter(F.filter(pattern_spans(text, CANDIDATE), random), free)
     return F.when(text.rlike("[0-9]") & text.rlike(CANDIDATE), _named(found, len(FORMATS), "entropy")).otherwise(F.array().cast(SPANS))
 
 
