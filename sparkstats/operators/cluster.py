@@ -7,10 +7,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkstats.session import cut_lineage
+
 
 def _sq_dist(features: Sequence[str], centre) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(features, centre)), F.lit(0.0))
@@ -120,41 +121,43 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str = "cluster")
     return df.agg(F.count(F.lit(1)).alias("n_films"), F.avg(s).alias("silhouette")).withColumn("k", F.lit(len(parts)))
 
 
-def canopy(df: DataFrame, id_col: str, features: Sequence[str], t1: float, t2: float, blocks: int = 8,
-           max_centres: int = 100_000) -> DataFrame:
-    """Canopy clustering with a loose radius t1 and a tight radius t2 < t1.
+def _cells(df: DataFrame, features: Sequence[str], edge: float) -> DataFrame:
+    return df.withColumn("cell", F.array(*[F.floor(F.col(c) / edge) for c in features]))
+
+
+def _around(df: DataFrame, n: int, reach: int) -> DataFrame:
+    """A row for each of the cells up to ``reach`` steps away in every one of ``n`` directions."""
+    for k in range(n):
+        moved = F.array(*[F.get("cell", F.lit(i)) + (F.col("step") if i == k else 0) for i in range(n)])
+        df = df.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))).withColumn("cell", moved).drop("step")
+    return df
+
+
+def canopy(df: DataFrame, id_col: str, features: Sequence[str], t1: float, t2: float) -> DataFrame:
+    """Overlapping canopies: (id, canopy_id, distance) for every point within ``t1`` of a canopy's centre.
 
-    Each hash block picks canopy centres locally in id order (a pandas
-    function per block); the driver merges the block centres with the same
-    rule (their number is bounded by the space covered, and checked); every
-    point then joins each canopy within t1, so canopies overlap.
+    Centres are points at least ``t2`` apart, and every point lies within
+    ``t2`` of one.  Cells are so small that two points of one are closer than
+    ``t2``, so each round takes one candidate a cell, makes those without a
+    smaller candidate nearby centres, and drops the points around them.
     """
     if not t2 < t1:
         raise ValueError("t2 must be smaller than t1")
-    schema = f"{id_col} long, " + ", ".join(f"{c} double" for c in features)
-
-    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(id_col)
-        pts = pdf[list(features)].to_numpy(dtype=float)
-        alive = np.ones(len(pts), dtype=bool)
-        chosen = []
-        for i in range(len(pts)):
-            if not alive[i]:
-                continue
-            chosen.append(i)
-            d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
-            alive &= d >= t2
-        return pdf.iloc[chosen][[id_col, *features]]
-
-    blocked = df.select(id_col, *features).withColumn("_b", F.pmod(F.xxhash64(id_col), F.lit(blocks)))
-    local = blocked.groupBy("_b").applyInPandas(lambda pdf: pick(pdf.drop(columns=["_b"])), schema)
-    n_local = local.count()
-    if n_local > max_centres:
-        raise ValueError(f"{n_local} block centres exceed the bound of {max_centres}")
-    merged = pick(local.toPandas())
-    centres = merged.to_numpy()
-    d = [F.sqrt(_sq_dist(features, c[1:])) for c in centres]
-    tagged = F.array(*[F.when(d[i] < t1, F.struct(F.lit(int(c[0])).alias("canopy"), d[i].alias("distance")))
-                       for i, c in enumerate(centres)])
-    return df.select(id_col, F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("c")).select(
-        id_col, F.col("c.canopy").alias("canopy_id"), F.col("c.distance").alias("distance"))
+    edge = 0.999 * t2 / len(features) ** 0.5
+    points = cut_lineage(_cells(df.select(F.col(id_col).alias("id"), *features), features, edge))
+
+    def near(centres: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+        """Pairs (canopy, row of others) closer than the radius."""
+        named = centres.select(F.col("id").alias("canopy"), "cell", *[F.col(c).alias(f"c_{c}") for c in features])
+        apart = F.sqrt(sum(((F.col(c) - F.col(f"c_{c}")) ** 2 for c in features), F.lit(0.0)))
+        return _around(named, len(features), int(radius / edge) + 1).join(others, "cell").withColumn("distance", apart).where(F.col("distance") < radius)
+
+    left, centres = points, None
+    while not left.isEmpty():
+        chance = F.struct(F.xxhash64("id").alias("chance"), "id")
+        candidates = cut_lineage(left.groupBy("cell").agg(F.min_by(F.struct("id", *features), chance).alias("c")).select("cell", "c.*"))
+        met = near(candidates, candidates, t2).where(F.struct(F.xxhash64("canopy"), "canopy") < F.struct(F.xxhash64("id"), "id"))
+        new = cut_lineage(candidates.join(met.select("id"), "id", "left_anti"))
+        centres = new if centres is None else centres.unionByName(new)
+        left = cut_lineage(left.join(near(new, left, t2).select("id"), "id", "left_anti"))
+    return near(points if centres is None else centres, points, t1).select(F.col("id").alias(id_col), F.col("canopy").alias("canopy_id"), "distance")

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkstats.operators.relational import top_k_per_group
 from sparkstats.session import cut_lineage
 
 INF = float("inf")
@@ -37,16 +38,35 @@ def _cell(col: Column, edges: list[float]) -> Column:
 
 def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features: Sequence[str], k: int,
                       exclude_self: bool = False, per_cell: int = 8, start_ring: int = 2) -> DataFrame:
-    """(query id, rank, neighbor id, distance) of the k nearest base rows, ties by neighbor id."""
+    """(query id, rank, neighbor id, distance) of the k nearest base rows, ties by neighbor id.
+
+    Rows at one point are searched for and searched once: a point keeps its
+    smallest ids, one more than asked for where a row may find itself.
+    """
+    want = k + 1 if exclude_self else k
+    place = F.array(*[F.col(c).cast("double") for c in features])
+    first = top_k_per_group(base.select(F.col(id_col).alias("nid"), *features), features, [F.col("nid")], want)
+    points = cut_lineage(first.groupBy(*features).agg(F.collect_list("nid").alias("nids")))
+    found = _nearest_ids(query.select(*features).distinct().withColumn("qid", place), points, features, want, per_cell, start_ring)
+    rows = query.select(id_col, place.alias("qid")).join(found, "qid")
+    if exclude_self:
+        rows = rows.where(F.col(id_col) != F.col("nid"))
+    order = Window.partitionBy(id_col).orderBy("rank")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        id_col, "rank", F.col("nid").alias("neighbor_id"), "distance")
+
+
+def _nearest_ids(query: DataFrame, base: DataFrame, features: Sequence[str], k: int, per_cell: int, start_ring: int) -> DataFrame:
+    """(qid, rank, nid, distance) of the k nearest ids of the base points (features, nids)."""
     fx = features[0]
     fy = features[1] if len(features) > 1 else None
     n_base = base.count()
     bins = max(1, int((n_base / per_cell) ** (0.5 if fy else 1.0)))
     ex, ey = _edges(base, fx, bins), (_edges(base, fy, bins) if fy else [])
     nx, ny = len(ex) + 1, len(ey) + 1
-    b = base.select(F.col(id_col).alias("nid"), *[F.col(c).alias(f"b_{c}") for c in features],
+    b = base.select("nids", *[F.col(c).alias(f"b_{c}") for c in features],
                     _cell(F.col(fx), ex).alias("cx"), (_cell(F.col(fy), ey) if fy else F.lit(0)).alias("cy"))
-    q = query.select(F.col(id_col).alias("qid"), *[F.col(c).alias(f"q_{c}") for c in features],
+    q = query.select("qid", *[F.col(c).alias(f"q_{c}") for c in features],
                      _cell(F.col(fx), ex).alias("qcx"), (_cell(F.col(fy), ey) if fy else F.lit(0)).alias("qcy"))
     lo_x = F.array(F.lit(-INF), *[F.lit(e) for e in ex])
     hi_x = F.array(*[F.lit(e) for e in ex], F.lit(INF))
@@ -63,10 +83,7 @@ def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features:
             "*", F.explode(offsets if fy else F.array(F.lit(0))).alias("dy"))
         cand_cells = cand_cells.withColumn("cx", F.col("qcx") + F.col("dx")).withColumn("cy", F.col("qcy") + F.col("dy"))
         cand_cells = cand_cells.filter((F.col("cx") >= 0) & (F.col("cx") < nx) & (F.col("cy") >= 0) & (F.col("cy") < ny))
-        pairs = cand_cells.join(b, ["cx", "cy"])
-        if exclude_self:
-            pairs = pairs.filter(F.col("qid") != F.col("nid"))
-        pairs = pairs.withColumn("distance", dist)
+        pairs = cand_cells.join(b, ["cx", "cy"]).withColumn("distance", dist).withColumn("nid", F.explode("nids"))
         # Distances equal up to rounding (points placed symmetrically about the
         # query) must tie, so ranking uses the distance rounded to 12 places.
         order = Window.partitionBy("qid").orderBy(F.round(F.col("distance"), 12), F.col("nid"))
@@ -97,4 +114,4 @@ def nearest_neighbors(query: DataFrame, base: DataFrame, id_col: str, features:
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return out.select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbor_id"), "distance")
+    return out

@@ -6,7 +6,7 @@ built-in aggregates combined map-side before the shuffle on the pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstats.operators.relational import top_k_per_group
@@ -35,19 +35,56 @@ def item_similarity(pairs: DataFrame, min_raters: int = 3) -> DataFrame:
     return out.filter(F.col("n_raters") >= min_raters)
 
 
-def recommend(resolved: DataFrame, similarity: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
-    """Top n unseen items per user, each scored by its highest correlation with an item the user rated."""
+def similar_items(similarity: DataFrame) -> DataFrame:
+    """(seen, cand, correlation): every similarity in both directions."""
     sim = similarity.filter(F.col("correlation").isNotNull())
     # Both directions come from one pass over the similarity rows (a union
     # of two selections would compute the pair aggregate twice).
-    both = sim.select(F.explode(F.array(
+    return sim.select(F.explode(F.array(
         F.struct(F.col("title_a").alias("seen"), F.col("title_b").alias("cand"), "correlation"),
         F.struct(F.col("title_b").alias("seen"), F.col("title_a").alias("cand"), "correlation"))).alias("d")).select("d.*")
+
+
+def _unseen(scored: DataFrame, resolved: DataFrame, user: str, item: str) -> DataFrame:
+    return scored.join(resolved.select(F.col(user), F.col(item).alias("cand")), [user, "cand"], "left_anti")
+
+
+def unseen_scores(resolved: DataFrame, similarity: DataFrame, user: str, item: str) -> DataFrame:
+    """(user, cand, score) of every unseen item that correlates with an item the user rated, by its highest correlation."""
     seen = resolved.select(F.col(user), F.col(item).alias("seen"))
-    scored = seen.join(both, "seen").groupBy(user, "cand").agg(F.max("correlation").alias("score"))
-    unseen = scored.join(resolved.select(F.col(user), F.col(item).alias("cand")), [user, "cand"], "left_anti")
+    return _unseen(seen.join(similar_items(similarity), "seen").groupBy(user, "cand").agg(F.max("correlation").alias("score")), resolved, user, item)
+
+
+def recommend(resolved: DataFrame, similarity: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
+    """Top n unseen items per user, each scored by its highest correlation with an item the user rated.
+
+    Of the items most similar to a rated one, a user with m ratings has seen
+    m - 1 at most, so only the first m - 1 + n of them can be among the top n.
+    """
     # Scores equal up to rounding (correlations of 1 computed along different
     # paths) must tie, so ranking uses the score rounded to 12 places.
+    nearest = Window.partitionBy("seen").orderBy(F.round("correlation", 12).desc(), "cand")
+    similar = similar_items(similarity).withColumn("place", F.row_number().over(nearest))
+    sizes = resolved.groupBy(user).agg(F.count(F.lit(1)).alias("m"))
+    seen = resolved.select(F.col(user), F.col(item).alias("seen")).join(sizes, user)
+    close = seen.join(similar, "seen").where(F.col("place") < F.col("m") + n)
+    unseen = _unseen(close.groupBy(user, "cand").agg(F.max("correlation").alias("score")), resolved, user, item)
     # A user's candidates are at most the number of items, so one window per user suffices.
     top = top_k_per_group(unseen, [user], [F.round(F.col("score"), 12).desc(), F.col("cand").asc()], n, salt_buckets=1)
     return top.select(user, "rank", F.col("cand").alias(item), "score")
+
+
+def withheld_ranks(resolved: DataFrame, withheld: DataFrame, user: str, item: str) -> DataFrame:
+    """(user, item, n_candidates, rank) of each user's withheld item among all unseen ones.
+
+    ``resolved`` has the ratings without the withheld ones.  Scores are
+    compared to 9 places, ties go to the first item; an item without a score
+    has no rank.  The rank is counted, so no user's candidates are sorted.
+    """
+    similarity = item_similarity(item_pairs(resolved, user, item, "rating"))
+    scores = unseen_scores(resolved, similarity, user, item).withColumn("score", F.round("score", 9))
+    own = scores.join(withheld.select(user, F.col(item).alias("cand")), [user, "cand"]).select(user, F.col("cand").alias("own"), F.col("score").alias("own_score"))
+    before = (F.col("score") > F.col("own_score")) | ((F.col("score") == F.col("own_score")) & (F.col("cand") < F.col("own")))
+    counts = scores.join(own, user, "left").groupBy(user).agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.when(F.first("own").isNotNull(), F.count_if(before) + 1).cast("int").alias("rank"))
+    return withheld.join(counts, user, "left").select(user, item, F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), "rank")

@@ -7,11 +7,14 @@ failing.  Side lists (keywords, image ids) are small and joined by semi join.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions import adlog
-from sparkstats.operators import relational
+from sparkstats.operators import relational, udfs
 from sparkstats.session import run_dir
 from sparkstats.sources import tables
 
@@ -134,3 +137,27 @@ def hourly_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("shows"), F.sum("click").cast("bigint").alias("clicks"),
         F.sum("price").cast("bigint").alias("spend"))
     return out.withColumn("ctr", F.col("clicks") / F.col("shows"))
+
+
+def _tag_counts(lines: pd.DataFrame) -> pd.DataFrame:
+    """Shows and clicks of every experiment tag that a line carries, once for each line."""
+    tags = [sorted({t.strip(" ") for t in (text or "").split(",")} - {"", "-"}) for text in lines.tags]
+    rows = pd.DataFrame({"tag": tags, "clicks": (lines.click == 1).astype("int64").to_numpy()}).explode("tag").dropna(subset=["tag"])
+    return rows.assign(shows=1)[["tag", "shows", "clicks"]]
+
+
+def ad_experiment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every experiment tag, a two-sided test of its click-through rate against that of all other good lines."""
+    lines = good_lines(spark, data_dir).select("tags", "click")
+    add = lambda rows: rows.groupby("tag", as_index=False)[["shows", "clicks"]].sum()
+    tags = udfs.map_group_reduce(lines, _tag_counts, ["tag"], add, "tag string, shows long, clicks long")
+    shows, clicks = lines.agg(F.count(F.lit(1)), F.count_if(F.col("click") == 1)).first()
+    tags = (tags.withColumn("ctr", F.col("clicks") / F.col("shows")).withColumn("rest_shows", F.lit(shows) - F.col("shows"))
+            .withColumn("rest_clicks", F.lit(clicks) - F.col("clicks")).withColumn("rest_ctr", F.try_divide("rest_clicks", "rest_shows")))
+    p = clicks / max(1, shows)
+    spread = F.sqrt(F.lit(p * (1 - p)) * (1 / F.col("shows") + F.try_divide(F.lit(1), F.col("rest_shows"))))
+    tags = tags.withColumn("z", F.try_divide(F.col("ctr") - F.col("rest_ctr"), spread))
+    tail = lambda z: z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)))
+    tags = udfs.map_column(tags, "z", tail, "double", "p_value")
+    value = F.when(F.col("z").isNotNull(), F.when(F.col("p_value") < 1e-9, 0.0).otherwise(F.col("p_value")))
+    return tags.select("tag", "shows", "clicks", "ctr", "rest_shows", "rest_clicks", "rest_ctr", "z", value.alias("p_value"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.operators import cluster, neighbors, recommend
+from sparkstats.session import cut_lineage
 from sparkstats.sources import tables
 
 SCORE_FEATURES = ["x_rate", "x_number"]
-# Upper bound on the class-moment table that is inlined into every scored row.
-MAX_LABELS = 10_000
+CLASSES_PER_LIST = 10_000
 
 
 def resolved_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,19 @@ def recommend_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return recommend.recommend(r, sim, "user_id", "title", n)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high each user's latest-rated title ranks among the unseen ones when it is withheld; prints the share in the first five."""
+    ratings = tables.load(spark, data_dir, "film_ratings").where("rating is not null")
+    resolved = ratings.groupBy("user_id", "title").agg(F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at"))
+    latest = F.min(F.struct((-F.unix_micros(F.col("rated_at").cast("timestamp"))).alias("order"), "title"))["title"]
+    withheld = resolved.groupBy("user_id").agg(latest.alias("title"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rest = cut_lineage(resolved.join(withheld, ["user_id", "title"], "left_anti").select("user_id", "title", "rating"))
+    ranks = cut_lineage(recommend.withheld_ranks(rest, withheld, "user_id", "title"))
+    share = ranks.agg(F.avg(F.coalesce(F.col("rank") <= 5, F.lit(False)).cast("double"))).first()[0]
+    print(f"recommendation_backtest: {share or 0:.1%} of the withheld titles rank in the first five")
+    return ranks
+
+
 def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raters and mean rating per catalogue film (0 and null when unrated)."""
     films = tables.load(spark, data_dir, "films")
@@ -147,22 +160,18 @@ def film_genre_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def film_genre_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagonal discriminant without priors: least sum of (x - mean)^2 / variance over features.
 
-    The per-label moments (one row per genre, a bounded table) are carried
-    into each test row as a literal array, so scoring is a projection.
+    The moments of the classes, one entry per label, are kept in lists of
+    bounded length; each test film is compared with every list.
     """
     train, test = _genre_sets(spark, data_dir)
-    mom = (train.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("mean_rating").alias("m1"),
-                                      F.var_samp("mean_rating").alias("v1"), F.avg("n_raters").alias("m2"),
-                                      F.var_samp("n_raters").alias("v2"))
-           .filter((F.col("n") >= 2) & (F.col("v1") > 0) & (F.col("v2") > 0)).limit(MAX_LABELS + 1).collect())
-    if len(mom) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels; the class table is carried into every row")
-    if not mom:
-        return test.select("film_id", "label", F.lit(None).cast("string").alias("predicted"))
-    classes = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["m1"]).alias("m1"), F.lit(r["v1"]).alias("v1"),
-                                 F.lit(r["m2"]).alias("m2"), F.lit(r["v2"]).alias("v2")) for r in mom])
-    scores = F.transform(classes, lambda c: F.struct(
-        ((F.col("mean_rating") - c["m1"]) ** 2 / c["v1"] + (F.col("n_raters") - c["m2"]) ** 2 / c["v2"]).alias("score"),
-        c["label"].alias("label")))
-    best = F.array_min(scores)
-    return test.select("film_id", "label", best["label"].alias("predicted"))
+    moments = cut_lineage(train.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("mean_rating").alias("m1"), F.var_samp("mean_rating").alias("v1"),
+                                                     F.avg("n_raters").alias("m2"), F.var_samp("n_raters").alias("v2"))
+                          .filter((F.col("n") >= 2) & (F.col("v1") > 0) & (F.col("v2") > 0)))
+    n_lists = max(1, -(-moments.count() // CLASSES_PER_LIST))
+    lists = (moments.withColumn("list", F.pmod(F.xxhash64("label"), F.lit(n_lists)))
+             .groupBy("list").agg(F.collect_list(F.struct("label", "m1", "v1", "m2", "v2")).alias("classes")))
+    score = lambda c: (F.col("mean_rating") - c["m1"]) ** 2 / c["v1"] + (F.col("n_raters") - c["m2"]) ** 2 / c["v2"]
+    scores = F.transform("classes", lambda c: F.struct(score(c).alias("score"), c["label"].alias("label")))
+    spread = test.withColumn("list", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lists - 1).cast("long"))))
+    best = spread.join(lists, "list").groupBy("film_id").agg(F.min(F.array_min(scores)).alias("b"))
+    return test.select("film_id", "label").join(best.select("film_id", F.col("b.label").alias("predicted")), "film_id", "left")

@@ -7,12 +7,15 @@ returns a DataFrame.  Only the columns a job uses are read from Parquet.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions.keys import flight_row_key, key_hash, key_uniform
-from sparkstats.operators import cleaning, features, linalg, metrics, relational, sampling, stats
+from sparkstats.operators import cleaning, features, linalg, metrics, relational, sampling, stats, udfs
 from sparkstats.session import run_dir
 from sparkstats.sources import tables
 from sparkstats.sources.catalog import snapshot
@@ -451,3 +454,43 @@ def airport_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.max(F.struct("n", (-F.col("hour")).alias("earlier"), "hour"))
     return hours.groupBy("airport").agg(best.alias("b"), F.sum("n").alias("n_total")).select(
         "airport", F.col("b.hour").alias("busiest_hour"), F.col("b.n").alias("n_busiest"), "n_total")
+
+
+SMOOTHING = np.arange(1, 10) / 10
+
+
+def weekly_smoothing(y: np.ndarray) -> tuple[float, np.ndarray]:
+    """The smoothing factor of least squared error and the final levels of seven daily patterns, the first for y[0], y[7], ...
+
+    A level starts at the first value of its weekday and moves by the factor
+    times each later error.  All factors are tried together.
+    """
+    level, errors = np.full((len(SMOOTHING), 7), np.nan), np.zeros(len(SMOOTHING))
+    level[:, :min(7, len(y))] = y[:7]
+    for start in range(7, len(y), 7):
+        days = y[start:start + 7]
+        e = days - level[:, :len(days)]
+        errors += (e ** 2).sum(1)
+        level[:, :len(days)] += SMOOTHING[:, None] * e
+    best = int(np.round(errors, 6).argmin())
+    return float(SMOOTHING[best]), level[best]
+
+
+def airport_departure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures of each airport on the seven days after the table's last day, from weekday levels tuned airport by airport."""
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "dayofmonth"), "yyyy-MM-dd")
+    daily = (flights(spark, data_dir).select("origin", F.unix_date(date).alias("day")).where("origin is not null and day is not null")
+             .groupBy("origin", "day").agg(F.count(F.lit(1)).alias("n")))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+
+    def forecast(key: tuple, pieces: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        counts = np.zeros(last - first + 1)
+        for piece in pieces:
+            counts[piece.day - first] += piece.n
+        y = counts[np.flatnonzero(counts)[0]:]
+        alpha, levels = weekly_smoothing(y)
+        ahead = np.arange(7)
+        return pd.DataFrame({"origin": key[0], "day": last + 1 + ahead, "alpha": alpha, "forecast": levels[(len(y) + ahead) % 7]})
+
+    found = udfs.grouped_apply(daily, ["origin"], forecast, "origin string, day int, alpha double, forecast double")
+    return found.select("origin", F.date_from_unix_date("day").alias("day"), "alpha", F.nanvl("forecast", F.lit(None).cast("double")).alias("forecast"))

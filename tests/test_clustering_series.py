@@ -93,7 +93,12 @@ def test_canopies_cover_every_point(spark):
     got = films.film_canopy(spark, data_dir(SF), t1=0.2, t2=0.1).collect()
     covered = {r["film_id"] for r in got}
     assert covered == set(ids.tolist())
-    assert all(r["distance"] < 0.2 for r in got)
+    centres = sorted({r["canopy_id"] for r in got})
+    place = dict(zip(ids.tolist(), x))
+    apart = lambda a, others: np.sqrt(((place[a] - np.array([place[b] for b in others])) ** 2).sum(axis=1))
+    assert all((apart(c, [o for o in centres if o != c]) >= 0.1 - 1e-12).all() for c in centres)
+    assert all(apart(i, centres).min() < 0.1 for i in ids.tolist())
+    assert {(r["film_id"], r["canopy_id"]) for r in got} == {(i, c) for i in ids.tolist() for c, d in zip(centres, apart(i, centres)) if d < 0.2}
 
 
 def test_ar_forecast_matches_numpy(spark):

@@ -206,15 +206,33 @@ def test_udf_surfaces(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "g string, v double")
     doubled = udfs.map_column(df, "v", lambda s: s * 2, "double", "v2")
     assert sorted(r["v2"] for r in doubled.collect()) == [2.0, 6.0, 10.0]
-    means = udfs.grouped_apply(df, ["g"], lambda p: pd.DataFrame({"g": [p.g.iloc[0]], "m": [p.v.mean()]}), "g string, m double")
+    mean = lambda key, pieces: pd.DataFrame({"g": [key[0]], "m": [pd.concat(pieces).v.mean()]})
+    means = udfs.grouped_apply(df, ["g"], mean, "g string, m double")
     assert {r["g"]: r["m"] for r in means.collect()} == {"a": 2.0, "b": 5.0}
     piped = udfs.script_transform(df, ["g", "v"], "cat", "g string, v string")
     assert piped.count() == 3
-    words = spark.createDataFrame([("x y x",), ("y",)], "line string")
-    out = udfs.map_group_reduce(
-        words, lambda b: pd.DataFrame({"w": [w for line in b.line for w in line.split()], "c": 1}), "w string, c long",
-        ["w"], lambda p: pd.DataFrame({"w": [p.w.iloc[0]], "n": [int(p.c.sum())]}), "w string, n long")
-    assert {r["w"]: r["n"] for r in out.collect()} == {"x": 2, "y": 2}
+
+
+def test_large_groups_come_in_pieces(spark):
+    df = spark.range(25_000).selectExpr("id % 2 as g", "id as v").coalesce(2)
+    sizes = lambda key, pieces: pd.DataFrame({"g": [key[0]], "sizes": [[len(p) for p in pieces]]})
+    rows = udfs.grouped_apply(df, ["g"], sizes, "g long, sizes array<long>").collect()
+    assert [sum(r["sizes"]) for r in rows] == [12_500, 12_500] and all(len(r["sizes"]) > 1 for r in rows)
+
+
+@pytest.mark.parametrize("most_rows", [1, 1000])
+def test_mapped_rows_are_merged_before_the_shuffle(spark, most_rows):
+    words = spark.createDataFrame([("x y x",)] * 40 + [("y z",), ("",)], "line string").repartition(3)
+    sent = spark.sparkContext.accumulator(0)
+
+    def merge(rows):
+        sent.add(len(rows))
+        return rows.groupby("w", as_index=False).n.sum()
+
+    split = lambda batch: pd.DataFrame({"w": [w for line in batch.line for w in line.split()]}, dtype=object).assign(n=1)
+    out = udfs.map_group_reduce(words, split, ["w"], merge, "w string, n long", most_rows)
+    assert {r["w"]: r["n"] for r in out.collect()} == {"x": 80, "y": 41, "z": 1}
+    assert sent.value <= 122 + 3 * 3  # every mapped word once, then one row a task and word
 
 
 def test_plot_tables(spark):
