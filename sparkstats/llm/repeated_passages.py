@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.storage import stored, stored_by
+from sparkstats.llm.storage import discard, stored, stored_by
 from sparkstats.llm.words import mix, slices, text_bytes
 
 PASSAGE_BYTES = 50
@@ -301,8 +301,10 @@ def remove_repeats(docs: DataFrame, most_runs: int = 4 * BLOCK_RUNS) -> DataFram
     n_buckets = max(n_slices, -(-size // BUCKET_BYTES))
     listed = (texts.where("doc_id is not null").select("slice", "text").mapInArrow(_anchor_lists(n_buckets), "slice int, bucket int, anchors binary")
               .groupBy("bucket").applyInArrow(_met_again, "slice int, bucket int, anchors binary").where(F.octet_length("anchors") > 0))
-    runs = stored(texts.where("doc_id is not null").groupBy("slice").cogroup(stored(listed, "anchors").groupBy("slice")).applyInArrow(
+    listed = stored(listed, "anchors")
+    runs = stored(texts.where("doc_id is not null").groupBy("slice").cogroup(listed.groupBy("slice")).applyInArrow(
         _shared_runs(n_buckets), "slice int, row long, doc_id long, start int, windows int, anchor long, run binary"), "runs", "zstd")
+    discard(listed)
     distinct = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("owner")), "distinct-runs", "zstd")
     common = stored(distinct.groupBy("anchor").count().where(F.col("count") > most_runs).select("anchor"), "common-anchors")
     n_blocks = max(1, distinct.count() // (4 * BLOCK_RUNS))
@@ -318,8 +320,12 @@ def remove_repeats(docs: DataFrame, most_runs: int = 4 * BLOCK_RUNS) -> DataFram
         found = found.unionByName(_in_single_windows(distinct.join(common, "anchor")))
     mark = F.xxhash64("run").alias("mark")
     found = stored(found.select("anchor", mark, "owner", "earlier"), "compared-runs")
+    discard(distinct)
     every = F.expr("shiftleft(1L, windows) - 1")
     repeated = (runs.select("slice", "row", "doc_id", "start", "windows", "anchor", mark).join(found, ["anchor", "mark"])
                 .select("slice", "row", "start", F.when(F.col("doc_id") > F.col("owner"), every).otherwise(F.col("earlier")).alias("bits")).where("bits != 0"))
-    return texts.groupBy("slice").cogroup(stored(repeated, "repeated-windows").groupBy("slice")).applyInArrow(
+    repeated = stored(repeated, "repeated-windows")
+    discard(runs)
+    discard(found)
+    return texts.groupBy("slice").cogroup(repeated.groupBy("slice")).applyInArrow(
         _without, f"doc_id long, n_bytes long, removed {SPANS}, kept binary")

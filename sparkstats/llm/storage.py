@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from sparkstats.session import run_dir
 
 
+#: folders written by ``stored`` in this process
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
@@ -17,7 +22,16 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[found] = path
+    return found
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the folder that ``stored`` wrote for ``table``, once nothing reads it any more."""
+    jvm, path = table.sparkSession._jvm, _folders.pop(table)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored_by(df: DataFrame, key: str, n: int, name: str) -> DataFrame:
