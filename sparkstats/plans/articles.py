@@ -323,12 +323,18 @@ def article_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def article_word2vec(spark: SparkSession, data_dir: str, size: int = 3, min_count: int = 0) -> DataFrame:
-    """Word vectors of the given size; each article is the mean of its word vectors."""
+    """Word vectors of the given size; each article is the mean of its word vectors.
+
+    Every partition of the input trains in a task of its own; the vectors of
+    all tasks are averaged after each of at most ten rounds.
+    """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
     a = articles(spark, data_dir).select("article_id", word_tokens(F.col("body")).alias("tokens"))
-    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="vec", seed=42).fit(a)
+    parts = a.rdd.getNumPartitions()
+    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="vec", seed=42,
+                     numPartitions=parts, maxIter=min(parts, 10)).fit(a)
     out = model.transform(a).select("article_id", vector_to_array("vec").alias("v"))
     return out.select("article_id", *[F.col("v")[i].alias(f"v{i}") for i in range(size)])
 
