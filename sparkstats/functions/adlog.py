@@ -51,3 +51,15 @@ def decode_image_url(url: Column) -> Column:
     decoded = F.try_validate_utf8(raw.cast("string"))
     return F.when(decoded.startswith(IMAGE_URL_PATTERN),
                   F.substring(decoded, len(IMAGE_URL_PATTERN) + 1, 1 << 30))
+
+
+def digits_or_zero(text: Column) -> Column:
+    """The value of a text of digits, quotes and spaces around it ignored; 0 for anything else."""
+    bare = F.regexp_replace(text, "^[\\s\"']+|[\\s\"']+$", "")
+    return F.when(bare.rlike("^[0-9]+$"), bare.try_cast("double")).otherwise(F.lit(0.0))
+
+
+def first_image_size(text: Column, side: str) -> Column:
+    """``side`` ('w' or 'h') of the first element of the image list; 0 where it is missing or unreadable."""
+    images = F.from_json(text, "array<struct<w:string,h:string>>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return digits_or_zero(F.get(images, F.lit(0)).getField(side))

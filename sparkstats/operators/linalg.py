@@ -53,23 +53,23 @@ def solve_spd(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def tsqr_r(df: DataFrame, names: Sequence[str]) -> np.ndarray:
     """R factor of X = QR with a positive diagonal, by tall-skinny QR.
 
-    Each partition reduces its rows to a p x p R factor with NumPy; the driver
-    stacks the per-partition factors (partitions x p x p numbers) and
-    factors them once more.
+    Each task folds its rows into one p x p factor, batch by batch.  The
+    factors are merged in a tree: first in as many tasks as their size asks
+    for, then in one, so the driver receives a single p x p matrix.
     """
     p = len(names)
-    schema = ", ".join(f"r{j} double" for j in range(p))
-
-    def local_r(batches):
-        blocks = [b[list(names)].to_numpy(dtype=float) for b in batches]
-        blocks = [b for b in blocks if len(b)]
-        if not blocks:
-            return
-        r = np.linalg.qr(np.vstack(blocks), mode="r")
-        yield pd.DataFrame(r, columns=[f"r{j}" for j in range(p)])
-
-    stacked = np.array(df.select(*names).mapInPandas(local_r, schema).collect(), dtype=float)
-    r = np.linalg.qr(stacked, mode="r")
+    schema = ", ".join(f"`{c}` double" for c in names)
+
+    def fold(batches):
+        r = np.zeros((0, p))
+        for batch in batches:
+            r = np.linalg.qr(np.vstack([r, batch.to_numpy(dtype=float)]), mode="r")
+        if len(r):
+            yield pd.DataFrame(r, columns=list(names))
+
+    parts = df.select(*names).mapInPandas(fold, schema)
+    merged = parts.hint("rebalance").mapInPandas(fold, schema).repartition(1).mapInPandas(fold, schema)
+    r = np.array(merged.collect(), dtype=float)
     signs = np.sign(np.diag(r))
     signs[signs == 0] = 1.0
     return (r.T * signs).T

@@ -6,10 +6,12 @@ built-in aggregates combined map-side before the shuffle on the pair.
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstats.operators.relational import top_k_per_group
+from sparkstats.session import cut_lineage, shared_root
 
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, rating: str, at: str) -> DataFrame:
@@ -88,3 +90,49 @@ def withheld_ranks(resolved: DataFrame, withheld: DataFrame, user: str, item: st
     counts = scores.join(own, user, "left").groupBy(user).agg(
         F.count(F.lit(1)).alias("n_candidates"), F.when(F.first("own").isNotNull(), F.count_if(before) + 1).cast("int").alias("rank"))
     return withheld.join(counts, user, "left").select(user, item, F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), "rank")
+
+
+def numbered(df: DataFrame, col: str, name: str, buckets: int = 4096) -> DataFrame:
+    """Distinct values of ``col`` numbered from 0 without gaps, in hash order.
+
+    Values are numbered inside hash buckets, and only the buckets' sizes are
+    added up in one window.
+    """
+    values = df.select(col).distinct().withColumn("_bucket", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(col)) - 1
+    return values.withColumn("_place", place).join(F.broadcast(starts), "_bucket").select(
+        col, (F.col("_start") + F.col("_place")).cast("int").alias(name))
+
+
+def predict_ratings(train: DataFrame, wanted: DataFrame, user: str, item: str, rating: str, rank: int = 8,
+                    penalty: float = 0.2, shrink: float = 5.0) -> DataFrame:
+    """Add ``predicted`` to the (user, item) rows of ``wanted``.
+
+    A prediction is the mean rating, plus how far the item and the user lie
+    from it, plus the product of their hidden factors, which alternating
+    least squares learns from what the first three leave over.  Deviations of
+    items and users with few ratings are shrunk towards 0, and unknown ones
+    add nothing.  Without any training rating the prediction is 0.
+    """
+    shared_root(train.sparkSession)
+    mean = train.agg(F.avg(rating)).first()[0] or 0.0
+    rest = F.col(rating) - F.lit(mean)
+    items = cut_lineage(train.groupBy(item).agg((F.sum(rest) / (F.count(F.lit(1)) + shrink)).alias("_item_off"))
+                        .join(numbered(train, item, "_item"), item))
+    rest = rest - F.col("_item_off")
+    users = cut_lineage(train.join(items, item).groupBy(user).agg((F.sum(rest) / (F.count(F.lit(1)) + shrink)).alias("_user_off"))
+                        .join(numbered(train, user, "_user"), user))
+    left = cut_lineage(train.join(items, item).join(users, user).select("_user", "_item", (rest - F.col("_user_off")).alias("_left")))
+    known = wanted.join(items, item, "left").join(users, user, "left")
+    offsets = F.lit(mean) + F.coalesce("_item_off", F.lit(0.0)) + F.coalesce("_user_off", F.lit(0.0))
+    if left.isEmpty():
+        return known.select(*wanted.columns, offsets.alias("predicted"))
+    model = ALS(rank=rank, maxIter=15, regParam=penalty, userCol="_user", itemCol="_item", ratingCol="_left", seed=1).fit(left)
+    side = {"_user": model.userFactors, "_item": model.itemFactors}
+    for name, factors in side.items():
+        known = known.join(factors.select(F.col("id").alias(name), F.col("features").alias(f"{name}_factors")), name, "left")
+    product = F.aggregate(F.zip_with("_user_factors", "_item_factors", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, x: s + x)
+    return known.select(*wanted.columns, (offsets + F.coalesce(product, F.lit(0.0))).alias("predicted"))

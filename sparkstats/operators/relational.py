@@ -76,3 +76,8 @@ def secondary_sort(df: DataFrame, partition_keys: Sequence[str], order: Sequence
     """Co-locate rows by a key prefix and sort each partition by the whole key."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *partition_keys).sortWithinPartitions(*partition_keys, *order)
+
+
+def beside_each_task(table: DataFrame, most: int = 100_000) -> DataFrame:
+    """A stored table marked for a broadcast join if it has at most ``most`` rows, else as it is, for a shuffle join."""
+    return F.broadcast(table) if table.limit(most + 1).count() <= most else table

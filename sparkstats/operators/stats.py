@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstats.operators.prefix import prefix_sums
+from sparkstats.session import cut_lineage
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -77,14 +78,25 @@ def average_ranks(df: DataFrame, col: str, rank_name: str) -> DataFrame:
                        ((F.col("_c_cum") - F.col("_c")) + (F.col("_c") + 1) / 2.0).alias(rank_name))
 
 
-def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Spearman correlation: Pearson correlation of average ranks, per ordered pair."""
-    ranked = df.select(*cols)
+def spearman_matrix(df: DataFrame, cols: Sequence[str], few: int = 100_000) -> DataFrame:
+    """Spearman correlation: Pearson correlation of average ranks, per ordered pair.
+
+    The distinct values of all columns are counted in one pass.  Columns with
+    at most ``few`` of them get their ranks from a small table beside every
+    task, so rows are not shuffled; others are joined with a ranked table.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols]))
+    counts = cut_lineage(df.select(pairs.alias("p")).select("p.*").where("v is not null").groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")))
+    distinct = {r["column"]: r["count"] for r in counts.groupBy("column").count().collect()}
+    order = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
-        ranks = average_ranks(df, c, f"_rank_{c}")
-        ranked = ranked.join(ranks, c, "left")
-    rank_cols = ranked.select(*[F.col(f"_rank_{c}").alias(c) for c in cols])
-    return pearson_matrix(rank_cols, cols)
+        if distinct.get(c, 0) <= few:
+            upto = counts.where(F.col("column") == c).select(F.col("v").alias(c), (F.sum("n").over(order) - (F.col("n") - 1) / 2).alias(f"_rank_{c}"))
+            ranked = ranked.join(F.broadcast(upto), c, "left")
+        else:
+            ranked = ranked.join(average_ranks(df, c, f"_rank_{c}"), c, "left")
+    return pearson_matrix(ranked.select(*[F.col(f"_rank_{c}").alias(c) for c in cols]), cols)
 
 
 def weighted_moments(df: DataFrame, cols: Sequence[str], weight: str) -> DataFrame:

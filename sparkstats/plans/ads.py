@@ -10,12 +10,16 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.functions import adlog
-from sparkstats.operators import relational, udfs
-from sparkstats.session import run_dir
+from sparkstats.operators import metrics, relational, udfs
+from sparkstats.session import cut_lineage, run_dir
 from sparkstats.sources import tables
 
 GOOD_COLUMNS = ["source_file", "log_time", "click", "price", "query", "channel", "rank", "images", "tags"]
@@ -161,3 +165,32 @@ def ad_experiment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = udfs.map_column(tags, "z", tail, "double", "p_value")
     value = F.when(F.col("z").isNotNull(), F.when(F.col("p_value") < 1e-9, 0.0).otherwise(F.col("p_value")))
     return tags.select("tag", "shows", "clicks", "ctr", "rest_shows", "rest_clicks", "rest_ctr", "z", value.alias("p_value"))
+
+
+def ad_click_model(spark: SparkSession, data_dir: str, test_from: str = "2016-07-16", penalty: float = 0.01) -> DataFrame:
+    """Expected and actual clicks per channel on the last days, from a logistic model of the days before.
+
+    The model knows an ad's rank, image size and channel.  Its accuracy and
+    the areas under its ROC and precision-recall curves are printed.
+    """
+    f = F.col("f")
+    when = F.when(adlog.field(f, 0).rlike("^[0-9]{14}$"), F.try_to_timestamp(adlog.field(f, 0), F.lit("yyyyMMddHHmmss")))
+    rows = ad_lines(spark, data_dir).where((F.size(f) >= 56) & when.isNotNull() & adlog.field(f, 1).isin("0", "1")).select(
+        (when < F.lit(test_from).cast("timestamp")).alias("train"), adlog.field(f, 1).cast("double").alias("label"),
+        adlog.field(f, 9).alias("channel"), F.concat(F.lit("channel "), adlog.field(f, 9)).alias("level"),
+        adlog.digits_or_zero(adlog.field(f, 12)).alias("rank"), *[adlog.first_image_size(adlog.field(f, 53), s).alias(s) for s in "wh"])
+    rows = cut_lineage(rows)
+    train = rows.where("train")
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("the training lines need both clicked and unclicked ads")
+    # A channel that training did not see has no indicator of its own.
+    stages = [StringIndexer(inputCol="level", outputCol="place", handleInvalid="keep"), OneHotEncoder(inputCol="place", outputCol="channels"),
+              VectorAssembler(inputCols=["rank", "w", "h", "channels"], outputCol="features"),
+              LogisticRegression(regParam=penalty, maxIter=500, tol=1e-14)]
+    scored = cut_lineage(Pipeline(stages=stages).fit(train).transform(rows.where("not train")).select(
+        "channel", "label", "prediction", vector_to_array("probability")[1].alias("p")))
+    right = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    areas = metrics.curve_areas(scored, F.col("label"), F.col("p")).first()
+    print(f"ad_click_model: accuracy {right}, ROC area {areas['roc_area']}, precision-recall area {areas['pr_area']}")
+    return scored.groupBy("channel").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("label").cast("bigint").alias("n_clicks"),
+                                         F.sum("p").alias("expected_clicks"))

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkstats.functions.keys import key_hash
 from sparkstats.operators import cluster, neighbors, recommend
 from sparkstats.session import cut_lineage
 from sparkstats.sources import tables
@@ -175,3 +176,20 @@ def film_genre_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = test.withColumn("list", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lists - 1).cast("long"))))
     best = spread.join(lists, "list").groupBy("film_id").agg(F.min(F.array_min(scores)).alias("b"))
     return test.select("film_id", "label").join(best.select("film_id", F.col("b.label").alias("predicted")), "film_id", "left")
+
+
+def film_rating_prediction(spark: SparkSession, data_dir: str, rank: int = 8, penalty: float = 0.2) -> DataFrame:
+    """Predict the withheld fifth of all ratings from factors learned on the others.
+
+    Prints the mean squared error beside that of guessing each title's mean.
+    """
+    pair = F.concat_ws("|", F.col("user_id").cast("string"), "title")
+    ratings = cut_lineage(resolved_ratings(spark, data_dir).withColumn("withheld", key_hash(42, pair) % 5 == 0))
+    train, test = ratings.where("not withheld").drop("withheld"), ratings.where("withheld").drop("withheld")
+    predicted = cut_lineage(recommend.predict_ratings(train, test, "user_id", "title", "rating", rank, penalty))
+    overall = train.agg(F.avg("rating").alias("overall"))
+    guess = F.coalesce("mean", "overall")
+    errors = (predicted.join(train.groupBy("title").agg(F.avg("rating").alias("mean")), "title", "left").crossJoin(overall)
+              .agg(F.avg((F.col("rating") - F.col("predicted")) ** 2), F.avg((F.col("rating") - guess) ** 2)).first())
+    print(f"film_rating_prediction: mean squared error {errors[0]}, {errors[1]} when guessing the title's mean")
+    return predicted.select("user_id", "title", "rating", "predicted")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkstats.functions.keys import flight_row_key, key_hash
 from sparkstats.operators import cleaning, glm, linalg, metrics
 from sparkstats.plans.flights import DESIGN_COLUMNS, delay_design, flights
-from sparkstats.session import run_dir
+from sparkstats.session import cut_lineage, run_dir
 from sparkstats.sources.catalog import snapshot
 from sparkstats.sources.text_formats import read_sparse_lines
 
@@ -244,36 +244,37 @@ def sgd_logistic_delay(spark: SparkSession, data_dir: str, epochs: int = 5, batc
 def quantile_regression(d: DataFrame, names, tau: float, iterations: int = 60):
     """Linear tau-quantile regression on all rows.
 
+    Equal rows are counted once and stand in every later pass with their count.
     Iteratively reweighted least squares (each step one Gram pass with weights
     tau / |r| or (1 - tau) / |r|) reaches the neighbourhood of the minimizer;
     then kernel-smoothed Newton corrections, beta + (X'X)^-1 sum x (tau - 1[r < 0]) / f(0),
     refine it.  The candidate with the least check loss is kept, checked by a
     distributed evaluation of the objective.
     """
-    xtx, xty, _, n = linalg.gram(d, names)
-    beta = np.linalg.solve(xtx, xty)
+    d = cut_lineage(d.groupBy(*names, "y").agg(F.count(F.lit(1)).cast("double").alias("times")))
+    times = F.col("times")
+    n = d.agg(F.sum(times)).first()[0]
+
+    def solve(weight):
+        aggs = [F.sum(weight * F.col(a) * F.col(b)).alias(f"h{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names) if j >= i]
+        row = d.agg(*aggs, *[F.sum(weight * F.col(a) * F.col("y")).alias(f"g{i}") for i, a in enumerate(names)]).first()
+        h = np.array([[row[f"h{min(i, j)}_{max(i, j)}"] for j in range(len(names))] for i in range(len(names))])
+        return h, np.linalg.solve(h, [row[f"g{i}"] for i in range(len(names))])
+
+    xtx, beta = solve(times)
 
     def resid(b):
         return F.col("y") - sum((F.col(c) * float(v) for c, v in zip(names, b)), F.lit(0.0))
 
     def loss(b):
         r = resid(b)
-        return d.agg(F.sum(r * (F.lit(tau) - (r < 0).cast("double")))).first()[0]
+        return d.agg(F.sum(times * r * (F.lit(tau) - (r < 0).cast("double")))).first()[0]
 
     eps = 1.0
     for it in range(iterations):
         r = resid(beta)
         w = F.when(r >= 0, F.lit(tau)).otherwise(F.lit(1 - tau)) / F.greatest(F.abs(r), F.lit(eps))
-        aggs = [F.sum(w * F.col(a) * F.col(b)).alias(f"h{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names) if j >= i]
-        aggs += [F.sum(w * F.col(a) * F.col("y")).alias(f"g{i}") for i, a in enumerate(names)]
-        row = d.agg(*aggs).first()
-        p = len(names)
-        h = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-        g = np.array([row[f"g{i}"] for i in range(p)])
-        new = np.linalg.solve(h, g)
+        _, new = solve(times * w)
         if np.max(np.abs(new - beta)) < 1e-9 * (1 + np.max(np.abs(beta))):
             beta = new
             break
@@ -283,10 +284,11 @@ def quantile_regression(d: DataFrame, names, tau: float, iterations: int = 60):
     inv = np.linalg.inv(xtx)
     for _ in range(8):
         r = resid(best)
-        sd = d.agg(F.stddev_samp(r)).first()[0] or 1.0
+        total, squares = d.agg(F.sum(times * r), F.sum(times * r * r)).first()
+        sd = math.sqrt(max(squares - total * total / n, 0.0) / max(n - 1, 1)) or 1.0
         bw = 1.06 * sd * n ** (-0.2)
-        row = d.agg(F.avg(F.exp(-0.5 * (r / bw) * (r / bw)) / (bw * math.sqrt(2 * math.pi))).alias("f0"),
-                    *[F.sum(F.col(c) * (F.lit(tau) - (r < 0).cast("double"))).alias(f"s{i}") for i, c in enumerate(names)]).first()
+        row = d.agg((F.sum(times * F.exp(-0.5 * (r / bw) * (r / bw))) / (n * bw * math.sqrt(2 * math.pi))).alias("f0"),
+                    *[F.sum(times * F.col(c) * (F.lit(tau) - (r < 0).cast("double"))).alias(f"s{i}") for i, c in enumerate(names)]).first()
         score = np.array([row[f"s{i}"] for i in range(len(names))])
         cand = best + inv @ score / max(row["f0"], 1e-12)
         cand_loss = loss(cand)
@@ -302,9 +304,8 @@ def delay_quantile_regression(spark: SparkSession, data_dir: str, tau: float = 0
     names = ["intercept", "depdelay", "taxiout"]
     df = flights(spark, data_dir).na.drop(subset=["arrdelay", "depdelay", "taxiout"])
     d = df.select(F.lit(1.0).alias("intercept"), F.col("depdelay").cast("double"), F.col("taxiout").cast("double"),
-                  F.col("arrdelay").cast("double").alias("y")).cache()
+                  F.col("arrdelay").cast("double").alias("y"))
     beta, _ = quantile_regression(d, names, tau)
-    d.unpersist()
     return spark.createDataFrame([(t, float(b)) for t, b in zip(names, beta)], "term string, estimate double")
 
 

@@ -177,17 +177,14 @@ def flights_dummy_levels(spark: SparkSession, data_dir: str, keep_top: float = 0
 def flights_dummy_encode(spark: SparkSession, data_dir: str, keep_top: float = 0.8) -> DataFrame:
     """Encode every flight by the saved level positions.
 
-    The encoder is saved and reloaded before use, so the positions applied are
-    exactly the ones fitted, whatever data it later meets.
+    The levels are saved before use, so the positions applied are exactly the
+    ones fitted, whatever data they later meet.
     """
     df = flights(spark, data_dir)
-    encoder = features.DummyEncoder.from_levels(features.fit_dummies(df, DUMMY_COLUMNS, keep_top))
-    path = run_dir(spark, "dummy_encoder")
-    encoder.save(spark, path)
-    frozen = features.DummyEncoder.load(spark, path)
-    out = df.select("origin", "dest", frozen.index_column("uniquecarrier").alias("carrier_index"),
-                    frozen.index_column("origin").alias("origin_index"), frozen.index_column("dest").alias("dest_index"))
-    return out
+    path = run_dir(spark, "dummy_levels")
+    features.save_levels(features.fit_dummies(df, DUMMY_COLUMNS, keep_top), path)
+    coded = features.apply_dummies(df.select(*DUMMY_COLUMNS), path, DUMMY_COLUMNS)
+    return coded.select("origin", "dest", F.col("uniquecarrier_index").alias("carrier_index"), "origin_index", "dest_index")
 
 
 def carrier_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,3 +491,23 @@ def airport_departure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = udfs.grouped_apply(daily, ["origin"], forecast, "origin string, day int, alpha double, forecast double")
     return found.select("origin", F.date_from_unix_date("day").alias("day"), "alpha", F.nanvl("forecast", F.lit(None).cast("double")).alias("forecast"))
+
+
+DELAY_CAUSES = {"carrier_minutes": "carrierdelay", "weather_minutes": "weatherdelay", "nas_minutes": "nasdelay",
+                "security_minutes": "securitydelay", "late_aircraft_minutes": "lateaircraftdelay"}
+
+
+def carrier_on_time_report(spark: SparkSession, data_dir: str, late_from: int = 15) -> DataFrame:
+    """Monthly punctuality of every carrier with its yearly, carrier and overall totals.
+
+    Exact repeats of a flight count once.  Totals leave the columns they sum
+    over null; they add up the monthly rows, so flights are grouped once.
+    """
+    counts = {"n_flights": F.count(F.lit(1)), "cancelled": F.count_if(F.col("cancelled") == 1),
+              "diverted": F.count_if(F.col("diverted") == 1), "on_time": F.count_if(F.col("arrdelay") < late_from)}
+    minutes = {name: F.coalesce(F.sum(cause), F.lit(0.0)) for name, cause in DELAY_CAUSES.items()}
+    months = flights(spark, data_dir).distinct().groupBy("uniquecarrier", "year", "month").agg(
+        *[value.alias(name) for name, value in (counts | minutes).items()])
+    totals = months.rollup("uniquecarrier", "year", "month").agg(*[F.sum(c).alias(c) for c in (*counts, *minutes)])
+    shares = [(F.col(c) / F.col("n_flights")).alias(f"{c}_share") for c in ("cancelled", "diverted", "on_time")]
+    return totals.select("uniquecarrier", "year", "month", "n_flights", *shares, *minutes)
