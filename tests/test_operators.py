@@ -285,3 +285,18 @@ def test_json_lines_and_text_lines(spark, tmp_path):
     text_formats.write_lines(text_formats.from_records(spark, [("x", None), ("y", 2)], "k string, v int"), out)
     assert sorted(r[0] for r in spark.read.text(out).collect()) == ["x\t", "y\t2"]
     assert len(text_formats.to_local(spark.range(100), 7)) == 7
+
+
+def test_ngrams_make_the_tokens_once(spark):
+    from sparkstats.operators.text import ngrams
+
+    rows = spark.createDataFrame([("a b c",), ("a",), (None,)], "body string")
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tokens(body):
+        made.add(1)
+        return body.split(" ") if body is not None else None
+
+    assert [r[0] for r in rows.select(ngrams(tokens("body"), 2)).collect()] == [["a b", "b c"], [], []]
+    assert made.value == 3
