@@ -34,3 +34,10 @@ def test_clean_lines_take_waiting_files_together(spark):
     rows = spark.read.parquet(sink)
     assert (rows.count(), rows.select("clean").distinct().collect()) == (60, [("two words",)])
     assert n_batches(checkpoint) == 1
+
+
+def test_file_sink_takes_waiting_files_together(spark):
+    sink, checkpoint = folders(spark)
+    lines.run_file_sink(spark, feed(spark), sink, checkpoint)
+    assert sorted(r[0] for r in spark.read.parquet(sink).select("line_id").collect()) == list(range(60))
+    assert n_batches(checkpoint) == 1
