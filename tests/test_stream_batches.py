@@ -41,3 +41,11 @@ def test_file_sink_takes_waiting_files_together(spark):
     lines.run_file_sink(spark, feed(spark), sink, checkpoint)
     assert sorted(r[0] for r in spark.read.parquet(sink).select("line_id").collect()) == list(range(60))
     assert n_batches(checkpoint) == 1
+
+
+def test_union_takes_waiting_files_together(spark):
+    sink, checkpoint = folders(spark)
+    lines.run_union_line_counts(spark, feed(spark, "feed_a"), feed(spark, "feed_b"), sink, checkpoint)
+    counts = lines.read_summed(spark, sink, ["file_name"], ["n_lines", "n_words"]).collect()
+    assert sorted(tuple(r) for r in counts) == [(f"f{k:02d}", 10, 20) for k in range(12)]
+    assert n_batches(checkpoint) == 1
