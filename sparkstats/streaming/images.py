@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.streaming.lines import _per_batch, _run
+from sparkstats.streaming.lines import _per_batch, _run, file_stream
 
 SHOW_SCHEMA = "cs string, log_time long, query string"
 IMAGE_SCHEMA = "cs string, seen_at long, url string"
 
 
 def _stream(spark, folder, schema, time_col, lateness=None):
-    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).json(folder)
-    s = s.withColumn(time_col, F.timestamp_micros(time_col))
+    s = file_stream(spark, folder, schema).withColumn(time_col, F.timestamp_micros(time_col))
     return s.withWatermark(time_col, lateness) if lateness else s
 
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from sparkstats.session import run_dir
-from sparkstats.streaming import lines
+from sparkstats.streaming import images, lines
 
 
 def small_files(spark, rows, name):
@@ -49,3 +49,17 @@ def test_union_takes_waiting_files_together(spark):
     counts = lines.read_summed(spark, sink, ["file_name"], ["n_lines", "n_words"]).collect()
     assert sorted(tuple(r) for r in counts) == [(f"f{k:02d}", 10, 20) for k in range(12)]
     assert n_batches(checkpoint) == 1
+
+
+def shows_and_images(spark):
+    minute = (F.col("id") + 1) * 60_000_000
+    ids = spark.range(24).select("id", F.col("id").cast("string").alias("cs"), minute.alias("at"))
+    return (small_files(spark, ids.select("id", "cs", F.col("at").alias("log_time"), F.lit("q").alias("query")), "shows"),
+            small_files(spark, ids.select("id", "cs", F.col("at").alias("seen_at"), F.lit("u").alias("url")), "images"))
+
+
+def test_image_join_takes_waiting_files_together(spark):
+    sink, checkpoint = folders(spark)
+    images.run_image_join(spark, *shows_and_images(spark), sink, checkpoint)
+    assert sorted(int(r[0]) for r in spark.read.parquet(sink).select("cs").collect()) == list(range(24))
+    assert n_batches(checkpoint) <= 2  # the last one only moves the watermark
