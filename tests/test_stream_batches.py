@@ -63,3 +63,11 @@ def test_image_join_takes_waiting_files_together(spark):
     images.run_image_join(spark, *shows_and_images(spark), sink, checkpoint)
     assert sorted(int(r[0]) for r in spark.read.parquet(sink).select("cs").collect()) == list(range(24))
     assert n_batches(checkpoint) <= 2  # the last one only moves the watermark
+
+
+def test_image_cogroup_takes_waiting_files_together(spark):
+    sink, checkpoint = folders(spark)
+    images.run_image_cogroup(spark, *shows_and_images(spark), sink, checkpoint)
+    rows = lines.read_latest(spark, sink, ["hour", "cs"]).collect()
+    assert sorted((int(r["cs"]), len(r["show_times"]), r["urls"]) for r in rows) == [(k, 1, ["u"]) for k in range(24)]
+    assert n_batches(checkpoint) <= 2
