@@ -6,6 +6,10 @@ built-in aggregates combined map-side before the shuffle on the pair.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 from sparkstats.operators.relational import top_k_per_group
 from sparkstats.session import cut_lineage, shared_root
 
+TABLE_CELLS = 4_000_000
+RATINGS_PER_TASK = 500_000
+
 
 def latest_ratings(ratings: DataFrame, user: str, item: str, rating: str, at: str) -> DataFrame:
     """Each user's rating of each item from their latest row; exact repeats collapse."""
@@ -47,32 +54,57 @@ def similar_items(similarity: DataFrame) -> DataFrame:
         F.struct(F.col("title_b").alias("seen"), F.col("title_a").alias("cand"), "correlation"))).alias("d")).select("d.*")
 
 
-def _unseen(scored: DataFrame, resolved: DataFrame, user: str, item: str) -> DataFrame:
-    return scored.join(resolved.select(F.col(user), F.col(item).alias("cand")), [user, "cand"], "left_anti")
+def _each_user(resolved: DataFrame, similarity: DataFrame, user: str, item: str, pick: Callable, schema: str,
+               withheld: DataFrame | None = None) -> DataFrame:
+    """What ``pick`` makes of each user's scores of unseen items; an item's score is its highest correlation with one the user rated.
 
-
-def unseen_scores(resolved: DataFrame, similarity: DataFrame, user: str, item: str) -> DataFrame:
-    """(user, cand, score) of every unseen item that correlates with an item the user rated, by its highest correlation."""
-    seen = resolved.select(F.col(user), F.col(item).alias("seen"))
-    return _unseen(seen.join(similar_items(similarity), "seen").groupBy(user, "cand").agg(F.max("correlation").alias("score")), resolved, user, item)
+    Scores of all users and items together are many times the ratings, so they
+    are never rows of a table.  Users and candidate items are cut into groups,
+    and a task fills a small table of correlations for its group of candidates
+    and takes the maxima from it, user by user.  ``pick`` gets the user's row,
+    the candidates in ascending order and their scores, -inf for seen ones and
+    those without any; it is called once for each group of candidates.
+    """
+    ids = cut_lineage(numbered(resolved.where(F.col(item).isNotNull()), item, "_id"))
+    n_items = ids.count()
+    n_blocks = max(1, -(-n_items * n_items // TABLE_CELLS))
+    n_parts = max(1, -(-resolved.count() // RATINGS_PER_TASK))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    users = resolved.join(ids, item).groupBy(user).agg(F.collect_list("_id").alias("seen"))
+    users = users.join(withheld, user, "left") if withheld is not None else users
+    users = users.withColumn("part", F.pmod(F.xxhash64(user), F.lit(n_parts)).cast("int")).withColumn("block", every(n_blocks))
+    similar = similar_items(similarity).join(ids.select(F.col(item).alias("seen"), F.col("_id").alias("_seen")), "seen")
+    lists = similar.groupBy("cand").agg(F.collect_list(F.struct("_seen", "correlation")).alias("l"))
+    lists = lists.join(ids.withColumnRenamed(item, "cand"), "cand").select(
+        "cand", "_id", F.col("l._seen").alias("seen"), F.col("l.correlation").alias("correlation"),
+        F.pmod("_id", F.lit(n_blocks)).alias("block"), every(n_parts).alias("part"))
+
+    def score(people: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        cands = cands.sort_values("cand")
+        table, place = np.full((n_items, len(cands)), -np.inf), np.full(n_items, -1)
+        place[cands["_id"].to_numpy(int)] = np.arange(len(cands))
+        for k, (seen, correlation) in enumerate(zip(cands["seen"], cands["correlation"])):
+            table[seen, k] = correlation
+        names, found = cands["cand"].to_numpy(object), []
+        for person in people.to_dict("records") if len(cands) else ():
+            scores, own = table[person["seen"]].max(0), place[person["seen"]]
+            scores[own[own >= 0]] = -np.inf
+            found += pick(person, names, scores)
+        return pd.DataFrame(found, columns=[x.split()[0] for x in schema.split(", ")])
+
+    return users.groupBy("block", "part").cogroup(lists.groupBy("block", "part")).applyInPandas(score, schema)
 
 
 def recommend(resolved: DataFrame, similarity: DataFrame, user: str, item: str, n: int = 5) -> DataFrame:
-    """Top n unseen items per user, each scored by its highest correlation with an item the user rated.
-
-    Of the items most similar to a rated one, a user with m ratings has seen
-    m - 1 at most, so only the first m - 1 + n of them can be among the top n.
-    """
+    """Top n unseen items per user, each scored by its highest correlation with an item the user rated."""
     # Scores equal up to rounding (correlations of 1 computed along different
     # paths) must tie, so ranking uses the score rounded to 12 places.
-    nearest = Window.partitionBy("seen").orderBy(F.round("correlation", 12).desc(), "cand")
-    similar = similar_items(similarity).withColumn("place", F.row_number().over(nearest))
-    sizes = resolved.groupBy(user).agg(F.count(F.lit(1)).alias("m"))
-    seen = resolved.select(F.col(user), F.col(item).alias("seen")).join(sizes, user)
-    close = seen.join(similar, "seen").where(F.col("place") < F.col("m") + n)
-    unseen = _unseen(close.groupBy(user, "cand").agg(F.max("correlation").alias("score")), resolved, user, item)
-    # A user's candidates are at most the number of items, so one window per user suffices.
-    top = top_k_per_group(unseen, [user], [F.round(F.col("score"), 12).desc(), F.col("cand").asc()], n, salt_buckets=1)
+    def first(person: dict, names: np.ndarray, scores: np.ndarray) -> list[tuple]:
+        best = np.argsort(-np.round(scores, 12), kind="stable")[:n]
+        return [(person[user], names[k], scores[k]) for k in best if scores[k] > -np.inf]
+
+    firsts = _each_user(resolved, similarity, user, item, first, f"{user} {dict(resolved.dtypes)[user]}, cand string, score double")
+    top = top_k_per_group(firsts, [user], [F.round(F.col("score"), 12).desc(), F.col("cand").asc()], n, salt_buckets=1)
     return top.select(user, "rank", F.col("cand").alias(item), "score")
 
 
@@ -83,13 +115,21 @@ def withheld_ranks(resolved: DataFrame, withheld: DataFrame, user: str, item: st
     compared to 9 places, ties go to the first item; an item without a score
     has no rank.  The rank is counted, so no user's candidates are sorted.
     """
-    similarity = item_similarity(item_pairs(resolved, user, item, "rating"))
-    scores = unseen_scores(resolved, similarity, user, item).withColumn("score", F.round("score", 9))
-    own = scores.join(withheld.select(user, F.col(item).alias("cand")), [user, "cand"]).select(user, F.col("cand").alias("own"), F.col("score").alias("own_score"))
-    before = (F.col("score") > F.col("own_score")) | ((F.col("score") == F.col("own_score")) & (F.col("cand") < F.col("own")))
-    counts = scores.join(own, user, "left").groupBy(user).agg(
-        F.count(F.lit(1)).alias("n_candidates"), F.when(F.first("own").isNotNull(), F.count_if(before) + 1).cast("int").alias("rank"))
-    return withheld.join(counts, user, "left").select(user, item, F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), "rank")
+    similarity = cut_lineage(item_similarity(item_pairs(resolved, user, item, "rating")))
+    own = withheld.select(user, F.col(item).alias("cand")).join(resolved.select(user, F.col(item).alias("seen")), user)
+    own = own.join(similar_items(similarity), ["seen", "cand"]).groupBy(user, F.col("cand").alias("own")).agg(F.max("correlation").alias("own_score"))
+
+    def count(person: dict, names: np.ndarray, scores: np.ndarray) -> list[tuple]:
+        known, before = scores > -np.inf, 0
+        if isinstance(person["own"], str):
+            scores, score = np.round(scores, 9), np.round(person["own_score"], 9)
+            before = (scores > score).sum() + (scores[:np.searchsorted(names, person["own"])] == score).sum()
+        return [(person[user], int(known.sum()), int(before))]
+
+    counts = _each_user(resolved, similarity, user, item, count, f"{user} {dict(resolved.dtypes)[user]}, n long, before long", own)
+    counts = counts.groupBy(user).agg(F.sum("n").alias("n_candidates"), F.sum("before").alias("before")).join(own.select(user, "own"), user, "left")
+    rank = F.when(F.col("own").isNotNull(), F.col("before") + 1).cast("int").alias("rank")
+    return withheld.join(counts, user, "left").select(user, item, F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), rank)
 
 
 def numbered(df: DataFrame, col: str, name: str, buckets: int = 4096) -> DataFrame:
