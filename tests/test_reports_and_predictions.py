@@ -139,3 +139,22 @@ def test_saved_levels_cover_unseen_and_missing_values(spark, tmp_path):
     new = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "x string")
     got = {r["x"]: r["x_index"] for r in features.apply_dummies(new, str(tmp_path / "levels"), ["x"]).collect()}
     assert got == {"a": 0, "b": 1, "z": 1, None: 1}
+
+
+def test_recommendations_in_groups(spark, monkeypatch):
+    """Cutting users and candidates into many groups changes neither recommendations nor withheld ranks."""
+    rng = np.random.default_rng(3)
+    rows = [(u, f"t{i:02d}", float(rng.integers(1, 6))) for u in range(30) for i in rng.permutation(14)[:6 + u % 4]]
+    ratings = spark.createDataFrame(rows, "u long, i string, rating double").cache()
+    withheld = ratings.groupBy("u").agg({"i": "min"}).toDF("u", "i")
+    rest = ratings.join(withheld, ["u", "i"], "left_anti").cache()
+
+    def results():
+        similarity = recommend.item_similarity(recommend.item_pairs(ratings, "u", "i", "rating"))
+        return [sorted(tuple(r) for r in df.collect()) for df in (recommend.recommend(ratings, similarity, "u", "i"),
+                                                                 recommend.withheld_ranks(rest, withheld, "u", "i"))]
+
+    whole = results()
+    monkeypatch.setattr(recommend, "TABLE_CELLS", 50)
+    monkeypatch.setattr(recommend, "RATINGS_PER_TASK", 60)
+    assert results() == whole and len(whole[0]) > 100
