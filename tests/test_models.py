@@ -208,3 +208,15 @@ def test_hashing_buckets_are_murmur3(spark):
         expected[(a, b)] = expected.get((a, b), 0) + 1
     got = {(r["article_id"], r["bucket"]): r["count"] for r in article_hashing_tf(spark, data_dir(SF)).collect()}
     assert got == expected
+
+
+def test_tree_features_are_the_filled_places(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from sparkstats.plans.articles import _filled_places
+
+    train = spark.createDataFrame([(Vectors.sparse(1 << 18, {7: 1.0, 90_000: 2.0}),), (Vectors.sparse(1 << 18, {7: 3.0}),)], ["features"])
+    test = spark.createDataFrame([(Vectors.sparse(1 << 18, {8: 5.0, 90_000: 4.0}),)], ["features"])
+    filled, held = _filled_places(train, test)
+    assert [r.filled.toArray().tolist() for r in filled.collect()] == [[1, 2], [3, 0]]
+    assert held.first().filled.toArray().tolist() == [0, 4]
