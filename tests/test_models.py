@@ -220,3 +220,20 @@ def test_tree_features_are_the_filled_places(spark):
     filled, held = _filled_places(train, test)
     assert [r.filled.toArray().tolist() for r in filled.collect()] == [[1, 2], [3, 0]]
     assert held.first().filled.toArray().tolist() == [0, 4]
+
+
+def test_forest_tasks_are_bounded_in_rows(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    from sparkstats.plans import flight_models
+
+    rows = spark.range(600).selectExpr(*[f"cast(id * {k + 3} % 17 as double) {c}" for k, c in enumerate(flight_models.TREE_FEATURES)],
+                                       "2006 + id % 2 year", "cast(id % 3 = 0 as double) label")
+    frame = VectorAssembler(inputCols=flight_models.TREE_FEATURES, outputCol="features").transform(rows).coalesce(1)
+    seen, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(flight_models, "_tree_frame", lambda *_: frame)
+    monkeypatch.setattr(flight_models, "FOREST_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    flight_models.delay_random_forest(spark, "", trees=3).collect()
+    assert seen == [6]
