@@ -71,3 +71,22 @@ def test_image_cogroup_takes_waiting_files_together(spark):
     rows = lines.read_latest(spark, sink, ["hour", "cs"]).collect()
     assert sorted((int(r["cs"]), len(r["show_times"]), r["urls"]) for r in rows) == [(k, 1, ["u"]) for k in range(24)]
     assert n_batches(checkpoint) <= 2
+
+
+def state_partitions(spark, run, *sources):
+    """Partitions of the state that a job keeps in a session with 64 shuffle partitions."""
+    sink, checkpoint = folders(spark)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        run(spark, *sources, sink, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    return len([x for x in os.listdir(f"{checkpoint}/state/0") if x.isdigit()]), sink
+
+
+def test_running_totals_keep_state_in_few_partitions(spark):
+    n, sink = state_partitions(spark, lines.run_running_totals, feed(spark))
+    assert n == lines.FILE_PARTITIONS
+    assert sorted(tuple(r) for r in lines.read_latest(spark, sink, ["word"]).collect()) == [("Two", 60), ("Words", 60)]
