@@ -90,3 +90,9 @@ def test_running_totals_keep_state_in_few_partitions(spark):
     n, sink = state_partitions(spark, lines.run_running_totals, feed(spark))
     assert n == lines.FILE_PARTITIONS
     assert sorted(tuple(r) for r in lines.read_latest(spark, sink, ["word"]).collect()) == [("Two", 60), ("Words", 60)]
+
+
+def test_window_counts_keep_state_in_few_partitions(spark):
+    n, sink = state_partitions(spark, lines.run_window_counts, feed(spark))
+    assert n == lines.FILE_PARTITIONS
+    assert lines.read_latest(spark, sink, ["window_start"]).selectExpr("sum(n_lines)", "sum(n_words)").first() == (180, 360)
