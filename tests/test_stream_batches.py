@@ -96,3 +96,9 @@ def test_window_counts_keep_state_in_few_partitions(spark):
     n, sink = state_partitions(spark, lines.run_window_counts, feed(spark))
     assert n == lines.FILE_PARTITIONS
     assert lines.read_latest(spark, sink, ["window_start"]).selectExpr("sum(n_lines)", "sum(n_words)").first() == (180, 360)
+
+
+def test_image_cogroup_keeps_state_in_a_partition_for_each_core(spark):
+    n, sink = state_partitions(spark, images.run_image_cogroup, *shows_and_images(spark))
+    assert n == min(64, spark.sparkContext.defaultParallelism)
+    assert lines.read_latest(spark, sink, ["hour", "cs"]).count() == 24
