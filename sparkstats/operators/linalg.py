@@ -12,6 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_ROWS = 1_000
+BLOCK_ENTRIES = 2_000_000
+BLOCK_COLUMNS = 256
+
 
 def design(df: DataFrame, terms: Sequence[tuple[str, Column]], y: Column | None = None) -> DataFrame:
     """Project rows to the named term columns (and y), dropping rows with any null."""
@@ -88,13 +92,64 @@ def svd_from_r(r: np.ndarray):
 def entries_product(a: DataFrame, b: DataFrame) -> DataFrame:
     """Sparse product of entry tables (i, k, v) and (k, j, v): one row per (i, j) with value and match count.
 
-    The join on the inner index is followed by a partial aggregate in the same
-    stage, so products are summed before the shuffle on (i, j).
+    The single products are many times the entries and the result, so they are
+    never rows of a table.  Rows of ``a`` and columns of ``b`` are cut into
+    groups, and a task adds up the products of one pair of groups; groups with
+    very many entries are also cut along k.
     """
-    left = a.select(F.col("i"), F.col("k"), F.col("v").alias("va"))
-    right = b.select(F.col("k"), F.col("j"), F.col("v").alias("vb"))
-    return left.join(right, "k").groupBy("i", "j").agg(
-        F.sum(F.col("va") * F.col("vb")).alias("value"), F.count(F.lit(1)).alias("n"))
+    def side(df: DataFrame, key: str) -> tuple[DataFrame, int, int]:
+        cells = df.where("k is not null").groupBy(key, "k").agg(
+            F.coalesce(F.sum("v").cast("double"), F.lit(0.0)).alias("v"), F.count(F.lit(1)).alias("n"), F.count("v").alias("known"))
+        n_keys, n_cells = (df.select(key).distinct().count(), df.count())
+        groups = max(1, -(-n_keys // BLOCK_ROWS))
+        return cells, groups, -(-n_cells // (groups * BLOCK_ENTRIES))
+
+    (left, n_left, cuts_left), (right, n_right, cuts_right) = side(a, "i"), side(b, "j")
+    cuts = max(1, cuts_left, cuts_right)
+    group = lambda col, n: F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = left.withColumn("cut", group("k", cuts)).withColumn("gi", group("i", n_left)).withColumn("gj", every(n_right))
+    right = right.withColumn("cut", group("k", cuts)).withColumn("gj", group("j", n_right)).withColumn("gi", every(n_left))
+
+    def add_up(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells[cells["k"].isin(cells["k"][cells["left"]]) & cells["k"].isin(cells["k"][~cells["left"]])]
+        k = pd.factorize(cells["k"])[0]
+        own = cells["left"].to_numpy(bool)
+        i, row_names = pd.factorize(cells["i"][own], use_na_sentinel=False)
+        j, col_names = pd.factorize(cells["j"][~own], use_na_sentinel=False)
+        finite = np.isfinite(cells["v"].to_numpy())
+        columns = {"value": np.where(finite, cells["v"], 0.0), "n": cells["n"].to_numpy(float), "known": cells["known"].to_numpy(float)}
+        sums = {name: np.zeros((len(row_names), len(col_names))) for name in columns}
+        order = np.argsort(k, kind="stable")
+        ends = np.searchsorted(k[order], np.arange(0, k.max(initial=-1) + 1 + BLOCK_COLUMNS, BLOCK_COLUMNS))
+        place = np.empty(len(k), int)
+        place[own], place[~own] = i, j
+        for n, (start, stop) in enumerate(zip(ends, ends[1:])):
+            part = order[start:stop]
+            a_part, b_part = part[own[part]], part[~own[part]]
+            for name, x in columns.items():
+                one, two = np.zeros((len(row_names), BLOCK_COLUMNS)), np.zeros((len(col_names), BLOCK_COLUMNS))
+                one[place[a_part], k[a_part] - n * BLOCK_COLUMNS] = x[a_part]
+                two[place[b_part], k[b_part] - n * BLOCK_COLUMNS] = x[b_part]
+                sums[name] += one @ two.T
+        # Infinite values meet only the entries they match, not the zeros between them.
+        v = cells["v"].to_numpy()
+        for at in np.flatnonzero(~finite):
+            to = np.flatnonzero((k == k[at]) & (own != own[at]) & (finite | own[at]))
+            sums["value"][(place[at], place[to]) if own[at] else (place[to], place[at])] += v[at] * v[to]
+        at, to = sums["n"].nonzero()
+        found = {name: x[at, to] for name, x in sums.items()}
+        return pd.DataFrame({"i": row_names[at], "j": col_names[to], "value": found["value"],
+                             "n": found["n"].astype(int), "known": found["known"].astype(int)})
+
+    kinds = f"i {dict(a.dtypes)['i']}, j {dict(b.dtypes)['j']}, value double, n long, known long"
+    both = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)), allowMissingColumns=True)
+    out = both.groupBy("gi", "gj", "cut").applyInPandas(add_up, kinds)
+    # Not-a-number comes back from pandas as null.
+    out = out.withColumn("value", F.when(F.col("known") > 0, F.coalesce("value", F.lit(float("nan")))))
+    if cuts > 1:
+        out = out.groupBy("i", "j").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    return out.select("i", "j", "value", "n")
 
 
 def matrix_frame(spark, m: np.ndarray, names: Sequence[str], row_name: str = "term_i", col_name: str = "term_j",

@@ -161,6 +161,28 @@ def test_matrix_conversions_round_trip(spark):
     assert sum(len(b["entries"]) for b in blocks) == 3
 
 
+def test_matrix_product_in_groups(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    m = rng.integers(1, 9, (7, 30)) * (rng.random((7, 30)) < 0.4)
+    cells = [(f"r{i}", f"d{k}", float(m[i, k])) for i, k in zip(*m.nonzero())]
+    e = spark.createDataFrame([*cells, ("x", None, 1.0), ("y", "only", None)], "i string, k string, v double")
+    want = {(f"r{i}", f"r{j}"): (float(m[i] @ m[j]), int(((m[i] > 0) & (m[j] > 0)).sum())) for i in range(7) for j in range(7)}
+    want = {pair: found for pair, found in want.items() if found[1]} | {("y", "y"): (None, 1)}
+    for rows, entries in ((1_000, 2_000_000), (3, 10)):
+        monkeypatch.setattr(linalg, "BLOCK_ROWS", rows)
+        monkeypatch.setattr(linalg, "BLOCK_ENTRIES", entries)
+        out = linalg.entries_product(e, e.withColumnRenamed("i", "j"))
+        assert {(r["i"], r["j"]): (r["value"], r["n"]) for r in out.collect()} == want
+        assert "Join" not in out._jdf.queryExecution().executedPlan().toString()  # no row for a single product
+
+
+def test_matrix_product_keeps_infinite_values_apart(spark):
+    e = spark.createDataFrame([("a", 1, float("inf")), ("a", 2, 1.0), ("b", 2, 3.0), ("c", 1, 2.0)], "i string, k int, v double")
+    got = {(r["i"], r["j"]): r["value"] for r in linalg.entries_product(e, e.withColumnRenamed("i", "j")).collect()}
+    inf = float("inf")
+    assert got == {("a", "a"): inf, ("a", "b"): 3.0, ("b", "a"): 3.0, ("a", "c"): inf, ("c", "a"): inf, ("b", "b"): 9.0, ("c", "c"): 4.0}
+
+
 def test_feature_helpers(spark):
     df = spark.createDataFrame([(i, float(i), "ab"[i % 2]) for i in range(10)] + [(10, None, None)], "id long, x double, g string")
     scaled = cleaning.drop_missing(features.min_max_scale(df.na.drop(), ["x"]))
