@@ -183,6 +183,17 @@ def test_matrix_product_keeps_infinite_values_apart(spark):
     assert got == {("a", "a"): inf, ("a", "b"): 3.0, ("b", "a"): 3.0, ("a", "c"): inf, ("c", "a"): inf, ("b", "b"): 9.0, ("c", "c"): 4.0}
 
 
+def test_term_counts_are_made_from_bounded_parts_of_the_text(spark, tmp_path, monkeypatch):
+    from sparkstats.plans import articles
+
+    monkeypatch.setattr(articles, "TEXT_PER_TASK", 100)
+    spark.range(40).selectExpr("id AS article_id", "'alpha beta alpha' AS body").coalesce(1).write.parquet(f"{tmp_path}/articles.parquet")
+    assert articles._word_rows(spark, str(tmp_path)).rdd.getNumPartitions() == 7
+    monkeypatch.setattr(articles, "article_vocabulary", lambda *_: spark.createDataFrame([("alpha", 80, 40)], "token string, n long, n_docs long"))
+    got = articles.article_term_frequencies(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [(k, "alpha", 2, 1.0) for k in range(40)]
+
+
 def test_feature_helpers(spark):
     df = spark.createDataFrame([(i, float(i), "ab"[i % 2]) for i in range(10)] + [(10, None, None)], "id long, x double, g string")
     scaled = cleaning.drop_missing(features.min_max_scale(df.na.drop(), ["x"]))
