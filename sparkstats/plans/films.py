@@ -36,7 +36,7 @@ def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_similarity(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
     """Pearson correlation of ratings per title pair with at least ``min_raters`` shared raters."""
-    return recommend.item_similarity(item_pairs(spark, data_dir), min_raters)
+    return recommend.rated_similarity(resolved_ratings(spark, data_dir), "user_id", "title", "rating", min_raters)
 
 
 def recommend_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -44,7 +44,7 @@ def recommend_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     # The resolved ratings feed the pair join, the seen titles and the unseen
     # filter; they are cached once rather than re-aggregated for each use.
     r = resolved_ratings(spark, data_dir).cache()
-    sim = recommend.item_similarity(recommend.item_pairs(r, "user_id", "title", "rating"))
+    sim = recommend.rated_similarity(r, "user_id", "title", "rating")
     return recommend.recommend(r, sim, "user_id", "title", n)
 
 

@@ -158,3 +158,17 @@ def test_recommendations_in_groups(spark, monkeypatch):
     monkeypatch.setattr(recommend, "TABLE_CELLS", 50)
     monkeypatch.setattr(recommend, "RATINGS_PER_TASK", 60)
     assert results() == whole and len(whole[0]) > 100
+
+
+def test_similarity_does_not_shuffle_pairs(spark, monkeypatch):
+    """Blocks of items give the correlations of all pairs, and no pair is moved between tasks."""
+    rng = np.random.default_rng(5)
+    rows = [(u if u else None, f"t{i:02d}", float(rng.integers(1, 6))) for u in range(40) for i in rng.permutation(25)[:9]]
+    ratings = spark.createDataFrame(rows, "u long, i string, rating double").cache()
+    monkeypatch.setattr(recommend, "ITEMS_PER_BLOCK", 2)
+    got = recommend.rated_similarity(ratings, "u", "i", "rating")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "title_a" in x]
+    values = lambda df: sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in df.collect())
+    expected = values(recommend.item_similarity(recommend.item_pairs(ratings, "u", "i", "rating")))
+    assert values(got) == expected and len(expected) > 100
