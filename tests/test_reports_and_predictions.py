@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.functions import adlog
 from sparkstats.operators import features, linalg, recommend, sampling
-from sparkstats.plans import ads, films, loads
+from sparkstats.plans import ads, articles, films, loads
 from sparkstats.streaming import delays
 from tests.oracle import data_dir, duck
 
@@ -172,3 +172,15 @@ def test_similarity_does_not_shuffle_pairs(spark, monkeypatch):
     values = lambda df: sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 9)) for r in df.collect())
     expected = values(recommend.item_similarity(recommend.item_pairs(ratings, "u", "i", "rating")))
     assert values(got) == expected and len(expected) > 100
+
+
+def test_topic_model_spreads_articles_of_one_row_group(spark, tmp_path, monkeypatch):
+    """Articles that lie in one row group are worked on by several tasks, and both bounds come from one likelihood."""
+    rows = [(i, f"market prices {'rise' if i % 2 else 'fall'} again") for i in range(60)]
+    spark.createDataFrame(rows, "article_id long, body string").coalesce(1).write.parquet(str(tmp_path / "articles.parquet"))
+    monkeypatch.setattr(articles, "TEXT_PER_TASK", 400)
+    assert articles._spread(articles.articles(spark, str(tmp_path))).rdd.getNumPartitions() == 60 * 24 // 400 + 1
+    topics = articles.article_lda_topics(spark, str(tmp_path), k=2, max_iter=2)
+    bounds = {r["term"]: r["weight"] for r in topics.where("section = 'bound'").collect()}
+    assert bounds["log_perplexity"] * 240 == pytest.approx(-bounds["log_likelihood"])
+    assert topics.where("section = 'article_topic'").count() == 120
